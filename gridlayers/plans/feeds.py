@@ -14,7 +14,6 @@ from gridlayers.session import DEFAULT_AS_OF, ensure_utc
 from gridlayers.sources.csv import load_csv, write_csv
 from gridlayers.sources.feeds import (
     RIVER_FEED,
-    decode_json_rows,
     encode_json_rows,
     flatten_market_payload,
     parse_lines,
@@ -236,13 +235,10 @@ def feed_json_encode(spark: SparkSession, source_dir: str, warehouse: str | None
 
 
 def decode_market_messages(messages: DataFrame) -> DataFrame:
-    """Decode JSON messages back into market rows (the inverse of
-    :func:`feed_json_encode`)."""
-    framed = messages.select(F.lit("energy_data_5min").alias("topic"), F.lit(0).alias("partition"),
-                             F.lit(0).cast("bigint").alias("offset"), "value")
-    rows, _ = decode_json_rows(framed, {"timestamp": "timestamp", "trading_zone": "string",
-                                        "price_eur_mwh": "double", "volume_mwh": "double"})
-    return rows
+    """Decode JSON messages back into market rows with the declared market
+    schema (the inverse of :func:`feed_json_encode`, microseconds kept)."""
+    parsed = messages.select(F.from_json("value", SCHEMAS["market_data"]).alias("m"))
+    return parsed.select("m.*")
 
 
 CATALOG_SCHEMA = SCHEMAS["location_catalog"]

@@ -64,4 +64,6 @@ def assert_matches_sql(df, con: duckdb.DuckDBPyConnection, sql: str):
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text (the final plan when AQE has run)."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
