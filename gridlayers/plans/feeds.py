@@ -28,17 +28,17 @@ CLEAN_MARKET = ("dds", "dds_market_data_clean")
 
 FEED_DEDUP_REPORT_SQL = """
 SELECT 'river_flow' AS feed, count(*) AS rows_before,
-       count_if(ges_name IS NULL OR "timestamp" IS NULL OR river_name IS NULL) AS null_key_rows,
+       count_if(coalesce(ges_name IS NULL OR "timestamp" IS NULL OR river_name IS NULL, false)) AS null_key_rows,
        count(DISTINCT (ges_name, "timestamp", river_name)) FILTER (
            WHERE ges_name IS NOT NULL AND "timestamp" IS NOT NULL AND river_name IS NOT NULL) AS rows_after,
-       count(*) - count_if(ges_name IS NULL OR "timestamp" IS NULL OR river_name IS NULL)
+       count(*) - count_if(coalesce(ges_name IS NULL OR "timestamp" IS NULL OR river_name IS NULL, false))
        - count(DISTINCT (ges_name, "timestamp", river_name)) FILTER (
            WHERE ges_name IS NOT NULL AND "timestamp" IS NOT NULL AND river_name IS NOT NULL) AS duplicates_removed
 FROM river_flow
 UNION ALL
-SELECT 'market_data', count(*), count_if("timestamp" IS NULL OR trading_zone IS NULL),
+SELECT 'market_data', count(*), count_if(coalesce("timestamp" IS NULL OR trading_zone IS NULL, false)),
        count(DISTINCT ("timestamp", trading_zone)) FILTER (WHERE "timestamp" IS NOT NULL AND trading_zone IS NOT NULL),
-       count(*) - count_if("timestamp" IS NULL OR trading_zone IS NULL)
+       count(*) - count_if(coalesce("timestamp" IS NULL OR trading_zone IS NULL, false))
        - count(DISTINCT ("timestamp", trading_zone)) FILTER (WHERE "timestamp" IS NOT NULL AND trading_zone IS NOT NULL)
 FROM market_data
 """

@@ -98,10 +98,10 @@ FROM r JOIN d ON r.device_id = d.device_id AND d.status = 'active'
 def _anomaly_sql(suffix: str, total: str) -> str:
     parts = []
     for name, col, label in marts.ANOMALY_COUNTS:
-        parts.append(f"CAST(count_if({col} = '{label}') AS BIGINT) AS {name}_{suffix}")
+        parts.append(f"CAST(count_if(coalesce({col} = '{label}', false)) AS BIGINT) AS {name}_{suffix}")
     for name, col, label in marts.ANOMALY_COUNTS:
         parts.append(
-            f"round_even(100.0::DOUBLE * count_if({col} = '{label}') / {total} * 100, 0) / 100"
+            f"round_even(100.0::DOUBLE * count_if(coalesce({col} = '{label}', false)) / {total} * 100, 0) / 100"
             f" AS {name}_percent"
         )
     return ",\n       ".join(parts)
@@ -210,6 +210,75 @@ FROM energy_consumption_raw,
 """
 
 
+_TIME_PERIOD_SQL = """CASE WHEN hour("timestamp") BETWEEN 0 AND 5 THEN 'night'
+            WHEN hour("timestamp") BETWEEN 6 AND 11 THEN 'morning'
+            WHEN hour("timestamp") BETWEEN 12 AND 17 THEN 'afternoon' ELSE 'evening' END"""
+_SEASON_SQL = """CASE WHEN month("timestamp") IN (12, 1, 2) THEN 'winter' WHEN month("timestamp") IN (3, 4, 5) THEN 'spring'
+            WHEN month("timestamp") IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END"""
+
+HOURLY_CONSUMPTION_FACT_SQL = f"""
+WITH e AS ({DDS_READINGS_SQL}),
+m AS (SELECT device_id, max(energy_kwh) AS device_max FROM e GROUP BY device_id)
+SELECT CAST("timestamp" AS DATE) AS date_key, CAST(hour("timestamp") AS INTEGER) AS hour_key, e.device_id,
+       location_id, device_type, region, city, country,
+       {_TIME_PERIOD_SQL} AS time_period,
+       {_SEASON_SQL} AS season,
+       count(*) AS measurement_count, avg(energy_kwh) AS avg_consumption, sum(energy_kwh) AS total_consumption,
+       max(energy_kwh) AS max_consumption, min(energy_kwh) AS min_consumption, avg(voltage) AS avg_voltage,
+       avg(current_amp) AS avg_current, avg(power_factor) AS avg_power_factor,
+       avg(voltage * current_amp) AS avg_apparent_power,
+       avg(voltage * current_amp * power_factor) AS avg_real_power,
+       avg(voltage * current_amp * sqrt(1.0 - power_factor * power_factor)) AS avg_reactive_power,
+       avg(energy_kwh / device_max) AS avg_normalized_consumption,
+       stddev_samp(energy_kwh) AS consumption_stddev,
+       quantile_cont(energy_kwh, 0.95) AS consumption_95th_percentile,
+       min("timestamp") AS first_measurement_time, max("timestamp") AS last_measurement_time,
+       TIMESTAMPTZ '2024-10-01 00:00:00+00' AS dbt_updated_at
+FROM e JOIN m ON e.device_id = m.device_id
+GROUP BY ALL
+"""
+
+REGIONAL_DAILY_SUMMARY_SQL = f"""
+WITH e AS ({DDS_READINGS_SQL}),
+r AS (SELECT *, CAST("timestamp" AS DATE) AS date_key, {_TIME_PERIOD_SQL} AS time_period,
+             {_SEASON_SQL} AS season FROM e),
+a AS (
+SELECT date_key, region, city, country, device_type, time_period, season,
+       count(DISTINCT device_id) AS active_devices, count(DISTINCT location_id) AS active_locations,
+       count(*) AS total_measurements, sum(energy_kwh) AS daily_total_consumption,
+       avg(energy_kwh) AS daily_avg_consumption, max(energy_kwh) AS daily_peak_consumption,
+       min(energy_kwh) AS daily_min_consumption, avg(voltage) AS daily_avg_voltage,
+       avg(current_amp) AS daily_avg_current, avg(power_factor) AS daily_avg_power_factor,
+       avg(voltage * current_amp * power_factor) AS daily_avg_real_power,
+       avg(voltage * current_amp) AS daily_avg_apparent_power,
+       avg(voltage * current_amp * sqrt(1.0 - power_factor * power_factor)) AS daily_avg_reactive_power,
+       stddev_samp(energy_kwh) AS daily_consumption_stddev,
+       quantile_cont(energy_kwh, 0.95) AS daily_consumption_95th_percentile,
+       count(DISTINCT (device_id, hour_start)) AS device_hours,
+       min("timestamp") AS day_start_time, max("timestamp") AS day_end_time
+FROM r GROUP BY date_key, region, city, country, device_type, time_period, season)
+SELECT date_key, region, city, country, device_type, time_period, season, active_devices, active_locations,
+       total_measurements, daily_total_consumption, daily_avg_consumption, daily_peak_consumption,
+       daily_min_consumption, daily_avg_voltage, daily_avg_current, daily_avg_power_factor, daily_avg_real_power,
+       daily_avg_apparent_power, daily_avg_reactive_power, daily_consumption_stddev,
+       daily_consumption_95th_percentile,
+       CASE WHEN daily_avg_power_factor >= 0.95 THEN 'excellent' WHEN daily_avg_power_factor >= 0.9 THEN 'good'
+            WHEN daily_avg_power_factor >= 0.85 THEN 'acceptable' ELSE 'poor' END AS power_efficiency_rating,
+       CASE WHEN daily_avg_consumption > 200 THEN 'high_consumption'
+            WHEN daily_avg_consumption < 10 THEN 'low_consumption' ELSE 'normal_consumption' END AS consumption_level,
+       CASE WHEN daily_consumption_stddev IS NULL OR daily_consumption_stddev / daily_avg_consumption < 0.1
+            THEN 'stable' WHEN daily_consumption_stddev / daily_avg_consumption < 0.3 THEN 'moderate'
+            ELSE 'volatile' END AS data_volatility,
+       daily_total_consumption / device_hours AS avg_consumption_per_device_hour,
+       day_start_time, day_end_time, TIMESTAMPTZ '2024-10-01 00:00:00+00' AS dbt_updated_at
+FROM a
+"""
+
+READINGS_PARTITIONED_WRITE_SQL = """
+SELECT *, strftime("timestamp", '%Y-%m') AS partition_value FROM energy_consumption_raw
+"""
+
+
 # ---------------------------------------------------------------------------
 # Lazy composition of the layers (no writes).
 # ---------------------------------------------------------------------------

@@ -20,10 +20,10 @@ JOB_STATUS_ALERT_SQL = """
 WITH w AS (SELECT * FROM job_runs
            WHERE start_date BETWEEN TIMESTAMPTZ '2024-09-30 00:00:00+00' AND TIMESTAMPTZ '2024-10-01 00:00:00+00')
 SELECT dag_id, count(*) AS total_runs,
-       CAST(count_if(state = 'success') AS BIGINT) AS success_count,
-       CAST(count_if(state = 'failed') AS BIGINT) AS failed_count,
-       CAST(count_if(state = 'running') AS BIGINT) AS running_count,
-       CAST(count_if(state = 'queued') AS BIGINT) AS queued_count
+       CAST(count_if(coalesce(state = 'success', false)) AS BIGINT) AS success_count,
+       CAST(count_if(coalesce(state = 'failed', false)) AS BIGINT) AS failed_count,
+       CAST(count_if(coalesce(state = 'running', false)) AS BIGINT) AS running_count,
+       CAST(count_if(coalesce(state = 'queued', false)) AS BIGINT) AS queued_count
 FROM w GROUP BY ROLLUP (dag_id)
 """
 
@@ -80,6 +80,10 @@ SELECT * FROM energy_consumption_raw
 WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
 """
 
+COMPACT_TABLE_SQL = """
+SELECT * FROM river_flow
+"""
+
 STORED_MARKET = ("warehouse", "market_data")
 STORED_RIVER = ("warehouse", "river_flow")
 STORED_READINGS = ("warehouse", "energy_consumption_raw")

@@ -50,10 +50,10 @@ FROM devices_raw
 
 CHECK_VALUE_RANGE_SQL = """
 SELECT 'range_voltage' AS check_name, count(*) AS total_rows,
-       CAST(count_if(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250) AS BIGINT) AS valid_rows,
-       round_even(100.0::DOUBLE * count_if(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250) / count(*) * 100, 0)
+       CAST(count_if(coalesce(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250, false)) AS BIGINT) AS valid_rows,
+       round_even(100.0::DOUBLE * count_if(coalesce(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250, false)) / count(*) * 100, 0)
            / 100 AS pct,
-       CASE WHEN count_if(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250) = count(*) AND count(*) > 0
+       CASE WHEN count_if(coalesce(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250, false)) = count(*) AND count(*) > 0
             THEN 'PASS' ELSE 'FAIL' END AS result
 FROM energy_consumption_raw
 """
@@ -62,9 +62,9 @@ CHECK_REFERENTIAL_INTEGRITY_SQL = """
 WITH p AS (SELECT DISTINCT device_id FROM devices_raw WHERE device_id IS NOT NULL),
 j AS (SELECT r.device_id, p.device_id IS NOT NULL AS found FROM energy_consumption_raw r
       LEFT JOIN p ON r.device_id = p.device_id)
-SELECT 'ref_device_id' AS check_name, count(*) AS total_rows, CAST(count_if(found) AS BIGINT) AS valid_rows,
-       round_even(100.0::DOUBLE * count_if(found) / count(*) * 100, 0) / 100 AS pct,
-       CASE WHEN count_if(found)::DOUBLE / count(*) >= 0.99 THEN 'PASS' ELSE 'FAIL' END AS result
+SELECT 'ref_device_id' AS check_name, count(*) AS total_rows, CAST(count_if(coalesce(found, false)) AS BIGINT) AS valid_rows,
+       round_even(100.0::DOUBLE * count_if(coalesce(found, false)) / count(*) * 100, 0) / 100 AS pct,
+       CASE WHEN count_if(coalesce(found, false))::DOUBLE / count(*) >= 0.99 THEN 'PASS' ELSE 'FAIL' END AS result
 FROM j
 """
 
@@ -91,23 +91,23 @@ FROM market_data
 """
 
 DQ_SCORE_SQL = """
-SELECT table_name, count(*) AS total_checks, CAST(count_if(result = 'PASS') AS BIGINT) AS passed_checks,
-       CAST(count_if(result = 'FAIL') AS BIGINT) AS failed_checks,
-       count_if(result = 'PASS')::DOUBLE / count(*) AS success_rate,
-       round_even(count_if(result = 'PASS')::DOUBLE / count(*) * 1000, 0) / 1000 AS dq_score,
-       CASE WHEN round_even(count_if(result = 'PASS')::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.95 THEN 'excellent'
-            WHEN round_even(count_if(result = 'PASS')::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.90 THEN 'good'
-            WHEN round_even(count_if(result = 'PASS')::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.80 THEN 'fair'
-            WHEN round_even(count_if(result = 'PASS')::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.70 THEN 'poor'
+SELECT table_name, count(*) AS total_checks, CAST(count_if(coalesce(result = 'PASS', false)) AS BIGINT) AS passed_checks,
+       CAST(count_if(coalesce(result = 'FAIL', false)) AS BIGINT) AS failed_checks,
+       count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) AS success_rate,
+       round_even(count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) * 1000, 0) / 1000 AS dq_score,
+       CASE WHEN round_even(count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.95 THEN 'excellent'
+            WHEN round_even(count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.90 THEN 'good'
+            WHEN round_even(count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.80 THEN 'fair'
+            WHEN round_even(count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) * 1000, 0) / 1000 >= 0.70 THEN 'poor'
             ELSE 'critical' END AS dq_rating
 FROM dq_test_summary GROUP BY table_name
 """
 
 DQ_STATISTICS_SQL = """
 WITH s AS (
-  SELECT test_type, count(*) AS total_tests, CAST(count_if(result = 'PASS') AS BIGINT) AS passed_tests,
-         CAST(count_if(result = 'FAIL') AS BIGINT) AS failed_tests,
-         round_even(100.0::DOUBLE * count_if(result = 'PASS') / count(*) * 100, 0) / 100 AS success_rate
+  SELECT test_type, count(*) AS total_tests, CAST(count_if(coalesce(result = 'PASS', false)) AS BIGINT) AS passed_tests,
+         CAST(count_if(coalesce(result = 'FAIL', false)) AS BIGINT) AS failed_tests,
+         round_even(100.0::DOUBLE * count_if(coalesce(result = 'PASS', false)) / count(*) * 100, 0) / 100 AS success_rate
   FROM dq_test_summary
   WHERE table_name = 'dds_energy_consumption' AND test_date >= DATE '2024-09-24'
   GROUP BY test_type)
@@ -142,16 +142,16 @@ DQ_DASHBOARD_SQL = """
 WITH w AS (SELECT * FROM dq_test_summary WHERE test_date >= DATE '2024-09-24'),
 g AS (
   SELECT 'Overall DQ Statistics' AS metric_type, 'Last 7 Days' AS time_period, count(*) AS t,
-         count_if(result = 'PASS') AS p, count_if(result = 'FAIL') AS f, 1 AS by_rate, 0 AS daily FROM w
+         count_if(coalesce(result = 'PASS', false)) AS p, count_if(coalesce(result = 'FAIL', false)) AS f, 1 AS by_rate, 0 AS daily FROM w
   UNION ALL
-  SELECT 'Test Type Breakdown', test_type, count(*), count_if(result = 'PASS'), count_if(result = 'FAIL'), 1, 0
+  SELECT 'Test Type Breakdown', test_type, count(*), count_if(coalesce(result = 'PASS', false)), count_if(coalesce(result = 'FAIL', false)), 1, 0
   FROM w GROUP BY test_type
   UNION ALL
-  SELECT 'Table Breakdown', table_name, count(*), count_if(result = 'PASS'), count_if(result = 'FAIL'), 0, 0
+  SELECT 'Table Breakdown', table_name, count(*), count_if(coalesce(result = 'PASS', false)), count_if(coalesce(result = 'FAIL', false)), 0, 0
   FROM w GROUP BY table_name
   UNION ALL
-  SELECT 'Daily Trend', strftime(test_date, '%Y-%m-%d'), count(*), count_if(result = 'PASS'),
-         count_if(result = 'FAIL'), 0, 1
+  SELECT 'Daily Trend', strftime(test_date, '%Y-%m-%d'), count(*), count_if(coalesce(result = 'PASS', false)),
+         count_if(coalesce(result = 'FAIL', false)), 0, 1
   FROM w GROUP BY test_date)
 SELECT metric_type, time_period, t AS total_tests, CAST(p AS BIGINT) AS passed_tests,
        CAST(CASE WHEN daily = 1 THEN t - p ELSE f END AS BIGINT) AS failed_tests,
@@ -162,6 +162,102 @@ FROM g
 """
 
 
+CHECK_ERROR_RATE_SQL = """
+WITH a AS (SELECT count(*) AS t,
+                  count_if(coalesce(voltage < 180 OR voltage > 250, true)) AS b1,
+                  count_if(coalesce((raw_data LIKE '{%}') = false, false)) AS b2,
+                  count_if(coalesce((energy_kwh > 0) = false, false)) AS b3
+           FROM energy_consumption_raw),
+k AS (SELECT 'range_check' AS kind, t, b1 AS b FROM a
+      UNION ALL SELECT 'format_check', t, b2 FROM a
+      UNION ALL SELECT 'business_rule', t, b3 FROM a)
+SELECT kind, t AS total_rows, CAST(b AS BIGINT) AS bad_rows,
+       round_even(100.0::DOUBLE * b / t * 100, 0) / 100 AS error_pct,
+       CASE WHEN 100.0::DOUBLE * b / t <= 5 THEN 'PASS' ELSE 'FAIL' END AS result
+FROM k
+"""
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS row_count, count({c}) AS non_null_count, avg({c}) AS mean_value,
+       min({c}) AS min_value, max({c}) AS max_value, stddev_samp({c}) AS stddev_value
+FROM energy_consumption_raw"""
+    for c in ("energy_kwh", "voltage", "temperature", "humidity"))
+
+DQ_SUITE_RESULTS_SQL = """
+WITH a AS (SELECT count(*) AS t, count_if(coalesce(humidity IS NULL, false)) AS f1, count(*) - count(DISTINCT device_id) AS f2,
+                  count_if(coalesce(NOT coalesce(NOT isnan(voltage) AND voltage BETWEEN 180 AND 250, false), false)) AS f3,
+                  count_if(coalesce(NOT coalesce(energy_kwh > 0, false), false)) AS f4
+           FROM energy_consumption_raw),
+r AS (SELECT 1 AS i, 'humidity' AS column_name, 'completeness' AS test_type, 95.0::DOUBLE AS threshold,
+             t AS total_rows, f1 AS failed_rows FROM a
+      UNION ALL SELECT 2, 'device_id', 'uniqueness', 100.0, t, f2 FROM a
+      UNION ALL SELECT 3, 'voltage', 'range_check', 100.0, t, f3 FROM a
+      UNION ALL SELECT 4, 'energy_kwh', 'business_rule', 95.0, t, f4 FROM a
+      UNION ALL SELECT 5, 'timestamp', 'freshness', 100.0, 0, 0 FROM a)
+SELECT test_type || '_' || column_name AS test_name, DATE '2024-10-01' AS test_date,
+       TIMESTAMPTZ '2024-10-01 00:00:00+00' AS test_time, 'energy_consumption_raw' AS table_name, column_name,
+       test_type, threshold, CAST(total_rows AS BIGINT) AS total_rows, CAST(failed_rows AS BIGINT) AS failed_rows,
+       CASE WHEN i = 5 THEN NULL
+            ELSE round_even(100.0::DOUBLE * (total_rows - failed_rows) / nullif(total_rows, 0) * 100, 0) / 100
+       END AS success_pct,
+       CASE WHEN i = 5 THEN 'ERROR'
+            WHEN 100.0::DOUBLE * (total_rows - failed_rows) / nullif(total_rows, 0) >= threshold THEN 'PASS'
+            ELSE 'FAIL' END AS result
+FROM r
+"""
+
+DQ_RESULTS_APPEND_SQL = f"""
+WITH s AS ({DQ_SUITE_RESULTS_SQL})
+SELECT * FROM dq_test_summary
+UNION ALL
+SELECT test_name, test_date, test_time, table_name, column_name, test_type, CAST(threshold AS VARCHAR),
+       CAST(success_pct AS VARCHAR), result, 'info', '' FROM s
+"""
+
+DQ_ALERTS_SQL = f"""
+WITH s AS ({DQ_SCORE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY dq_score, table_name) AS INTEGER) AS alert_rank, table_name, dq_score,
+       CASE WHEN dq_score < 0.8 THEN 'HIGH' WHEN dq_score < 0.9 THEN 'MEDIUM' ELSE 'LOW' END AS severity,
+       CASE WHEN dq_score < 0.8 THEN 'Immediate attention required' WHEN dq_score < 0.9 THEN 'Review recommended'
+            ELSE 'No action needed' END AS action
+FROM s WHERE dq_score < 0.95
+"""
+
+DQ_GATE_SQL = """
+WITH g AS (
+  SELECT table_name,
+         CASE WHEN starts_with(table_name, 'ods_') THEN 'ods' WHEN starts_with(table_name, 'dds_') THEN 'dds'
+              WHEN starts_with(table_name, 'cdm_') THEN 'marts' ELSE 'raw' END AS layer,
+         count_if(coalesce(result = 'FAIL', false))::DOUBLE / count(*) AS failure_rate, 0.1::DOUBLE AS allowed_failure_rate,
+         count_if(coalesce(result = 'PASS', false))::DOUBLE / count(*) AS success_rate
+  FROM dq_test_summary WHERE test_date = DATE '2024-09-30' GROUP BY table_name),
+m AS (SELECT *, CASE layer WHEN 'ods' THEN 0.7 WHEN 'dds' THEN 0.8 WHEN 'marts' THEN 0.9 ELSE 0.0 END::DOUBLE
+                AS min_score FROM g)
+SELECT *, failure_rate <= allowed_failure_rate AND success_rate >= min_score AS gate_passed FROM m
+"""
+
+DQ_TRENDS_SQL = """
+WITH w AS (SELECT * FROM dq_test_summary WHERE test_date >= DATE '2024-09-01' AND test_date < DATE '2024-10-01'),
+pt AS (SELECT test_date, table_name, test_type,
+              round_even(100.0::DOUBLE * count_if(coalesce(result = 'PASS', false)) / count(*) * 100, 0) / 100 AS rate
+       FROM w GROUP BY ALL),
+pd AS (SELECT test_date, table_name, avg(rate) AS daily_rate FROM pt GROUP BY ALL),
+tb AS (SELECT 'table_performance' AS data_type, table_name, avg(daily_rate) AS avg_success_rate,
+              min(daily_rate) AS min_success_rate, max(daily_rate) AS max_success_rate,
+              stddev_samp(daily_rate) AS volatility, count(*) AS days_checked
+       FROM pd GROUP BY table_name),
+ct AS (SELECT 'check_type_performance' AS data_type, test_type AS table_name,
+              100.0::DOUBLE * count_if(coalesce(result = 'PASS', false)) / count(*) AS r, count(*) AS days_checked
+       FROM dq_test_summary WHERE test_date >= DATE '2024-09-24' GROUP BY test_type),
+u AS (SELECT * FROM tb
+      UNION ALL SELECT data_type, table_name, r, r, r, 0.0, days_checked FROM ct)
+SELECT *, CASE WHEN avg_success_rate >= 95 THEN 'excellent' WHEN avg_success_rate >= 90 THEN 'good'
+               WHEN avg_success_rate >= 80 THEN 'fair' WHEN avg_success_rate >= 70 THEN 'poor'
+               ELSE 'critical' END AS performance_rating
+FROM u
+"""
+
+
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "dq_test_summary")
 
