@@ -163,8 +163,8 @@ def enrich_readings(
     devices: DataFrame,
     locations: DataFrame,
     keep_unknown_location: bool = False,
-    device_broadcast_rows: int = 2_000_000,
-    location_broadcast_rows: int = 2_000_000,
+    device_broadcast_rows: int = 200_000,
+    location_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Enriched readings.
 

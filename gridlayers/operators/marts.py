@@ -141,6 +141,19 @@ def device_active_days_approx(enriched: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
+def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
+    """Exact percentile (linear interpolation) of ``col`` per group, computed
+    on rows narrowed to the keys and the value.
+
+    Kept apart from the other aggregates of a mart: the percentile needs an
+    object buffer per group, and narrow rows keep that aggregation (and its
+    sort-based fallback for many groups) cheap while the regular aggregates
+    stay in code-generated hash aggregation.  The results are partitioned on
+    the same keys, so joining them back needs no extra shuffle.
+    """
+    return rows.select(*keys, col).groupBy(*keys).agg(F.percentile(col, q).alias(name))
+
+
 def _power_columns(df: DataFrame) -> DataFrame:
     c = F.col
     va = c("voltage") * c("current_amp")
@@ -176,7 +189,7 @@ def hourly_consumption_fact(enriched: DataFrame, as_of, device_max: DataFrame |
         }
     )
     keys = ["date_key", "hour_key", "device_id", "location_id", "device_type", "region", "city", "country"]
-    agg = rows.groupBy(*keys).agg(
+    regular = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("measurement_count"),
         F.avg("energy_kwh").alias("avg_consumption"),
         F.sum("energy_kwh").alias("total_consumption"),
@@ -190,10 +203,10 @@ def hourly_consumption_fact(enriched: DataFrame, as_of, device_max: DataFrame |
         F.avg("_reactive").alias("avg_reactive_power"),
         F.avg("_normalized").alias("avg_normalized_consumption"),
         F.stddev_samp("energy_kwh").alias("consumption_stddev"),
-        F.percentile("energy_kwh", 0.95).alias("consumption_95th_percentile"),
         F.min("timestamp").alias("first_measurement_time"),
         F.max("timestamp").alias("last_measurement_time"),
     )
+    agg = regular.join(exact_percentile(rows, keys, "energy_kwh", 0.95, "consumption_95th_percentile"), keys)
     return agg.select(
         *keys[:8],
         time_period(c("hour_key")).alias("time_period"),
@@ -227,9 +240,7 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
         }
     )
     keys = ["date_key", "region", "city", "country", "device_type", "time_period", "season"]
-    agg = rows.groupBy(*keys).agg(
-        F.count_distinct("device_id").alias("active_devices"),
-        F.count_distinct("location_id").alias("active_locations"),
+    regular = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_measurements"),
         F.sum("energy_kwh").alias("daily_total_consumption"),
         F.avg("energy_kwh").alias("daily_avg_consumption"),
@@ -242,11 +253,17 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
         F.avg("_apparent").alias("daily_avg_apparent_power"),
         F.avg("_reactive").alias("daily_avg_reactive_power"),
         F.stddev_samp("energy_kwh").alias("daily_consumption_stddev"),
-        F.percentile("energy_kwh", 0.95).alias("daily_consumption_95th_percentile"),
-        F.count_distinct("device_id", "hour_start").alias("_device_hours"),
         F.min("timestamp").alias("day_start_time"),
         F.max("timestamp").alias("day_end_time"),
     )
+    members = rows.select(*keys, "device_id", "location_id", "hour_start").distinct()
+    distinct = members.groupBy(*keys).agg(
+        F.count_distinct("device_id").alias("active_devices"),
+        F.count_distinct("location_id").alias("active_locations"),
+        F.count_distinct("device_id", "hour_start").alias("_device_hours"),
+    )
+    pct = exact_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
+    agg = regular.join(pct, keys).join(distinct, keys)
     cv = F.try_divide(c("daily_consumption_stddev"), c("daily_avg_consumption"))
     return agg.select(
         *keys,

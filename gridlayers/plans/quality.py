@@ -336,18 +336,30 @@ def dq_suite_results(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     return quality.run_dq_suite(_readings(spark, source_dir), "energy_consumption_raw", READINGS_SUITE, as_of)
 
 
+LOG_PARTITION = "test_month"
+
+
+def _with_log_partition(rows: DataFrame) -> DataFrame:
+    return rows.select(*LOG_COLUMNS).withColumn(LOG_PARTITION, F.trunc("test_date", "month"))
+
+
 def append_dq_results(wh: Warehouse, results: DataFrame) -> DataFrame:
-    """Append suite outcomes to the date-partitioned DQ log (one append per
-    suite run); returns the log."""
-    rows = dq_log.results_to_log_rows(results)
-    wh.write(rows, *DQ_LOG, mode="append", partition_by=["test_date"])
+    """Append suite outcomes to the DQ log (one append per suite run);
+    returns the log.
+
+    The log is partitioned by month of ``test_date``: a DQ log holds a few
+    rows per check and day, so daily folders would hold tiny files, while
+    month folders still let date-bounded reports prune.
+    """
+    rows = _with_log_partition(dq_log.results_to_log_rows(results))
+    wh.write(rows, *DQ_LOG, mode="append", partition_by=[LOG_PARTITION])
     return wh.read(*DQ_LOG).select(*LOG_COLUMNS)
 
 
 def publish_log(wh: Warehouse, landed_log: DataFrame) -> DataFrame:
-    """Replace the warehouse DQ log by the landed log (date-partitioned)."""
-    return wh.write(landed_log.select(*LOG_COLUMNS), *DQ_LOG, partition_by=["test_date"],
-                    cluster_by=[]).select(*LOG_COLUMNS)
+    """Replace the warehouse DQ log by the landed log (month partitions)."""
+    return wh.write(_with_log_partition(landed_log), *DQ_LOG, partition_by=[LOG_PARTITION],
+                    cluster_by=[], sort_by=["test_date", "table_name"]).select(*LOG_COLUMNS)
 
 
 def dq_results_append(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
