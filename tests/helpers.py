@@ -64,6 +64,7 @@ def assert_matches_sql(df, con: duckdb.DuckDBPyConnection, sql: str):
 
 
 def plan_text(df) -> str:
-    """The physical plan as text (the final plan when AQE has run)."""
+    """The physical plan as text (the final plan when AQE has run); set
+    ``spark.sql.maxMetadataStringLength`` high to see whole scan filters."""
     text = df._jdf.queryExecution().executedPlan().toString()
     return text.split("== Initial Plan ==")[0]
