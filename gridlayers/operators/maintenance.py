@@ -211,8 +211,8 @@ def compact_table(wh: Warehouse, layer: str, name: str, partition_col: str, sort
     ordered = rows.repartitionByRange(n_files, F.col(partition_col), *[F.col(c) for c in sort_by])
     stage = wh.write(ordered, "staging", f"{name}__compact", partition_by=[partition_col], sort_by=sort_by)
     RunLedger.record(wh.path("staging", f"{name}__compact"))
-    wh.write(stage.repartitionByRange(n_files, F.col(partition_col), *[F.col(c) for c in sort_by]),
-             layer, name, partition_by=[partition_col], sort_by=sort_by, dynamic=True)
+    # The staged files already have the target layout: copy them file by file.
+    wh.write(stage, layer, name, partition_by=[partition_col], sort_by=sort_by, dynamic=True)
     return wh.read(layer, name)
 
 
@@ -230,39 +230,50 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"), content_hash(df).alias("content_hash"))
 
 
-def backup_table(wh: Warehouse, df: DataFrame, table: str, name: str, keep: int = 7,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Copy a table to a named zstd snapshot and record it in the manifest.
+def backup_tables(wh: Warehouse, tables: Mapping[str, DataFrame], name: str, keep: int = 7,
+                  partition_by: Sequence[str] = ()) -> DataFrame:
+    """Copy tables to named zstd snapshots and record them in the manifest.
 
-    The snapshot is written by the executors (no data passes through the
-    driver), read back and verified against the table's row count and
-    fingerprint.  The manifest marks the newest ``keep`` names per table as
-    retained; older names are listed as expired for the storage lifecycle to
-    remove, since this run did not create them.  Returns the manifest.
+    Each snapshot is written by the executors (no data passes through the
+    driver), read back and verified against its table's row count and
+    fingerprint in one aggregation job.  The manifest is updated once per
+    run; it marks the newest ``keep`` names per table as retained and lists
+    older names as expired for the storage lifecycle to remove, since this run
+    did not create them.  Returns the manifest.
     """
-    snap = wh.write(df, f"backups/{table}", name, partition_by=partition_by,
-                    cluster_by=[] if partition_by else None)
-    RunLedger.record(wh.path(f"backups/{table}", name))
-    live = table_fingerprint(df).first()
-    copied = table_fingerprint(snap).first()
-    if (live["row_count"], live["content_hash"]) != (copied["row_count"], copied["content_hash"]):
-        raise RuntimeError(f"snapshot {name} of {table} does not match the table")
-    spark = df.sparkSession
+    spark = wh.spark
+    entries = []
+    for table, df in tables.items():
+        snap = wh.write(df, f"backups/{table}", name, partition_by=partition_by,
+                        cluster_by=[] if partition_by else None)
+        RunLedger.record(wh.path(f"backups/{table}", name))
+        sides = table_fingerprint(df).withColumn("side", F.lit("live")).unionByName(
+            table_fingerprint(snap).withColumn("side", F.lit("snapshot")))
+        found = {r["side"]: (r["row_count"], r["content_hash"]) for r in sides.collect()}
+        if found["live"] != found["snapshot"]:
+            raise RuntimeError(f"snapshot {name} of {table} does not match the table")
+        entries.append((table, name, int(found["live"][0]), found["live"][1]))
     entry = spark.createDataFrame(
-        [(table, name, int(live["row_count"]), live["content_hash"])],
-        "table_name string, backup_name string, row_count bigint, content_hash string",
+        entries, "table_name string, backup_name string, row_count bigint, content_hash string",
     ).withColumn("created_at", F.current_timestamp())
     manifest_path = ("backups", "manifest")
     if wh.exists(*manifest_path):
-        previous = wh.read(*manifest_path).where(
-            ~((F.col("table_name") == table) & (F.col("backup_name") == name))).drop("retained")
+        done = [(t, name) for t in tables]
+        previous = wh.read(*manifest_path).drop("retained")
+        for t, n in done:
+            previous = previous.where(~((F.col("table_name") == t) & (F.col("backup_name") == n)))
         staged = wh.write(previous.unionByName(entry), "staging", "manifest__next")
     else:
         staged = entry
     order = F.row_number().over(
         Window.partitionBy("table_name").orderBy(F.col("created_at").desc(), F.col("backup_name").desc()))
-    with_keep = staged.withColumn("retained", order <= keep)
-    return wh.write(with_keep, *manifest_path)
+    return wh.write(staged.withColumn("retained", order <= keep), *manifest_path)
+
+
+def backup_table(wh: Warehouse, df: DataFrame, table: str, name: str, keep: int = 7,
+                 partition_by: Sequence[str] = ()) -> DataFrame:
+    """Snapshot one table (see :func:`backup_tables`); returns the manifest."""
+    return backup_tables(wh, {table: df}, name, keep, partition_by)
 
 
 def compare_with_backup(live: DataFrame, snapshot: DataFrame, ts_col: str = "timestamp") -> DataFrame:

@@ -8,6 +8,8 @@ lineage is cut at every published layer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -338,8 +340,7 @@ def publish_raw_and_ods_frames(wh: Warehouse, frames: dict[str, DataFrame], as_o
         stamped = layers.stamp_raw(landed, as_of)
         if mode == "append":
             wh.write(stamped, "raw", RAW_TABLES[kind], mode="append")
-            batch_ods = _clean(kind, stamped, as_of)
-            out[kind] = wh.write(batch_ods, "staging", ODS_TABLES[kind] + "_batch")
+            out[kind] = _clean(kind, stamped, as_of)
             wh.write(out[kind], "ods", ODS_TABLES[kind], mode="append")
         else:
             raw = wh.write(stamped, "raw", RAW_TABLES[kind])
@@ -391,11 +392,11 @@ def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_A
     The batch is stamped, validated and enriched against the stored ods
     dimensions and appended to raw, ods and dds.  Every mart row of a date that
     occurs in the enriched batch is recomputed from all dds rows of that date
-    (old and new); the dds scan is pruned to the batch's months by a semi join
-    on the partition column, and the set of batch days is a calendar-bounded
-    table, safe to broadcast.  Months holding those dates are staged (new rows
-    plus the month's untouched days) and swapped in with dynamic partition
-    overwrite; every other month keeps its files.  Returns the whole mart.
+    (old and new); the batch's days (at most one per calendar day) become
+    literal filters, so the dds and mart scans prune to the touched months.
+    Months holding those dates are staged (new rows plus the month's untouched
+    days) and swapped in with dynamic partition overwrite; every other month
+    keeps its files.  Returns the whole mart.
     """
     batch_ods = publish_raw_and_ods_frames(wh, {"readings": batch_readings}, as_of, mode="append")
     dims = {"devices": wh.read("ods", ODS_TABLES["devices"]),
@@ -404,18 +405,17 @@ def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_A
     batch_dds = wh.write(batch_dds, "staging", "dds_energy_consumption_batch")
     wh.write(batch_dds, *DDS_TABLE, mode="append", partition_by=["month_start"], sort_by=["device_id", "timestamp"])
 
-    days = batch_dds.select("month_start", "day_start").distinct()
-    days = wh.write(days, "staging", "daily_mart_refresh_days")
-    months = days.select(F.col("month_start").alias(MART_PARTITION)).distinct()
-    dds = wh.read(*DDS_TABLE)
-    touched = dds.join(F.broadcast(days), ["month_start", "day_start"], "left_semi")
-    recomputed = with_mart_partition(marts.daily_consumption(touched))
+    # One row per calendar day of the batch: a bounded summary, applied as
+    # literal partition filters so both scans prune to the touched months.
+    days = [r["day_start"] for r in batch_dds.select("day_start").distinct().collect()]
+    if not days:
+        return wh.read(*DAILY_MART).drop(MART_PARTITION)
+    months = sorted({dt.date(d.year, d.month, 1) for d in days})
+    dds = wh.read(*DDS_TABLE).where(F.col("month_start").isin(*months) & F.col("day_start").isin(*days))
+    recomputed = with_mart_partition(marts.daily_consumption(dds))
 
     mart = wh.read(*DAILY_MART)
-    kept = (
-        mart.join(F.broadcast(months), MART_PARTITION, "left_semi")
-        .join(F.broadcast(days.select(F.col("day_start").alias("date"))), "date", "left_anti")
-    )
+    kept = mart.where(F.col(MART_PARTITION).isin(*months) & ~F.col("date").isin(*days))
     merged = recomputed.unionByName(kept.select(*recomputed.columns))
     staged = wh.write(merged, "staging", "cdm_energy_consumption_daily_refresh",
                       partition_by=[MART_PARTITION], cluster_by=[])

@@ -257,9 +257,7 @@ def backup_run(spark: SparkSession, source_dir: str, name: str | None = None, ke
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
     snap = name or backup_name(as_of)
-    manifest = None
-    for table in tables:
-        manifest = maintenance.backup_table(wh, read_table(spark, source_dir, table), table, snap, keep)
+    manifest = maintenance.backup_tables(wh, {t: read_table(spark, source_dir, t) for t in tables}, snap, keep)
     return manifest.where(F.col("backup_name") == snap).where(F.col("table_name").isin(*tables)).select(
         "table_name", "backup_name", "row_count", "content_hash")
 
