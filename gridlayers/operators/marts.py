@@ -166,28 +166,21 @@ def _power_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _device_max_energy(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("device_id").agg(F.max("energy_kwh").alias("_device_max_kwh"))
-
-
-def hourly_consumption_fact(enriched: DataFrame, as_of, device_max: DataFrame | None = None) -> DataFrame:
+def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
     """Hourly consumption fact with electrical power measures, spread and
     exact 95th percentile (linear interpolation).
 
-    The per-device maximum used for normalisation is a separate aggregate
-    joined back by device, not a window, so a hot device is never gathered
-    into one task.
+    Normalised consumption is the mean of kWh over the device's maximum kWh.
+    The device is part of the group key, so the maximum is constant within a
+    group and the mean of ratios is the group mean over that maximum; the
+    maximum itself is the greatest hourly maximum of the device.  Everything
+    is therefore computed from one aggregation of the readings, and the only
+    join is between aggregated tables (one row per hour group and one per
+    device), never a window over a device's rows.
     """
     c = F.col
-    maxes = device_max if device_max is not None else _device_max_energy(enriched)
-    rows = join_dimension(_power_columns(enriched), maxes, "device_id", "inner")
-    rows = rows.withColumns(
-        {
-            "date_key": F.to_date("timestamp"),
-            "hour_key": F.hour("timestamp"),
-            "_normalized": F.try_divide(c("energy_kwh"), c("_device_max_kwh")),
-        }
-    )
+    rows = _power_columns(enriched).withColumns(
+        {"date_key": F.to_date("timestamp"), "hour_key": F.hour("timestamp")})
     keys = ["date_key", "hour_key", "device_id", "location_id", "device_type", "region", "city", "country"]
     regular = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("measurement_count"),
@@ -201,20 +194,22 @@ def hourly_consumption_fact(enriched: DataFrame, as_of, device_max: DataFrame |
         F.avg("_apparent").alias("avg_apparent_power"),
         F.avg("_real").alias("avg_real_power"),
         F.avg("_reactive").alias("avg_reactive_power"),
-        F.avg("_normalized").alias("avg_normalized_consumption"),
         F.stddev_samp("energy_kwh").alias("consumption_stddev"),
         F.min("timestamp").alias("first_measurement_time"),
         F.max("timestamp").alias("last_measurement_time"),
     )
     agg = regular.join(exact_percentile(rows, keys, "energy_kwh", 0.95, "consumption_95th_percentile"), keys)
+    device_max = agg.groupBy("device_id").agg(F.max("max_consumption").alias("_device_max_kwh"))
+    agg = agg.join(device_max, "device_id")
     return agg.select(
-        *keys[:8],
+        *keys,
         time_period(c("hour_key")).alias("time_period"),
         season(F.month("date_key")).alias("season"),
         "measurement_count", "avg_consumption", "total_consumption", "max_consumption",
         "min_consumption", "avg_voltage", "avg_current", "avg_power_factor", "avg_apparent_power",
-        "avg_real_power", "avg_reactive_power", "avg_normalized_consumption", "consumption_stddev",
-        "consumption_95th_percentile", "first_measurement_time", "last_measurement_time",
+        "avg_real_power", "avg_reactive_power",
+        F.try_divide(c("avg_consumption"), c("_device_max_kwh")).alias("avg_normalized_consumption"),
+        "consumption_stddev", "consumption_95th_percentile", "first_measurement_time", "last_measurement_time",
         as_of_ts(as_of).alias("dbt_updated_at"),
     )
 

@@ -372,9 +372,14 @@ def with_mart_partition(mart: DataFrame) -> DataFrame:
 
 
 def publish_daily_mart(wh: Warehouse, dds: DataFrame) -> DataFrame:
-    """Write the daily mart partitioned by month, fully replacing it."""
+    """Write the daily mart partitioned by month, fully replacing it.
+
+    Mart rows are already aggregated (one per device, location and day), so
+    hash-spreading them on (month, device) is free of hot keys and needs no
+    sampling pass over the aggregation.
+    """
     mart = with_mart_partition(marts.daily_consumption(dds))
-    stored = wh.write(mart, *DAILY_MART, partition_by=[MART_PARTITION], cluster_by=[])
+    stored = wh.write(mart, *DAILY_MART, partition_by=[MART_PARTITION], cluster_by=["device_id"])
     return stored.drop(MART_PARTITION)
 
 
@@ -492,7 +497,7 @@ def hourly_consumption_fact(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     fact = marts.hourly_consumption_fact(enriched_readings(spark, source_dir, as_of), as_of)
     fact = fact.withColumn("month_key", F.trunc("date_key", "month"))
     return wh.write(fact, "cdm", "fct_hourly_consumption", partition_by=["month_key"],
-                    cluster_by=[]).drop("month_key")
+                    cluster_by=["device_id"]).drop("month_key")
 
 
 def hourly_energy_p95_approx(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
