@@ -14,6 +14,8 @@ from gridlayers.session import DEFAULT_AS_OF, ensure_utc
 from gridlayers.sources.csv import load_csv, write_csv
 from gridlayers.sources.feeds import (
     RIVER_FEED,
+    SENSOR_FEED,
+    decode_json_rows,
     encode_json_rows,
     flatten_market_payload,
     parse_lines,
@@ -258,3 +260,49 @@ def decoded_feed(spark: SparkSession, source_dir: str, topic: str, fields) -> Da
     """Batch decode of one topic's lines with reasons (for audits and tests)."""
     msgs = read_table(spark, source_dir, "feed_messages").where(F.col("topic") == topic)
     return parse_lines(split_lines(msgs), fields)
+
+
+def sensor_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sensor and UTC date of the sensor topic: readings and mean
+    temperature, humidity and pressure, with the day's temperature range.
+
+    Lines are decoded exactly as the sensor ingest does (same quarantine
+    rules), so the summary describes what the raw sensor table holds.
+    """
+    ensure_utc(spark)
+    msgs = read_table(spark, source_dir, "feed_messages").where(F.col("topic") == SENSOR_FEED.topic)
+    rows, _ = decode_json_rows(msgs, SENSOR_FEED.fields)
+    return rows.groupBy("sensor_id", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.avg("pressure").alias("avg_pressure"),
+    )
+
+
+def market_daily_price_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per trading zone and UTC date of the clean market feed: prices kept,
+    mean, minimum and maximum price and total volume."""
+    ensure_utc(spark)
+    clean = dedup.dedup_market_data(read_table(spark, source_dir, "market_data"), as_of)
+    return clean.groupBy("trading_zone", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("prices"),
+        F.avg("price_eur_mwh").alias("avg_price_eur_mwh"),
+        F.min("price_eur_mwh").alias("min_price_eur_mwh"),
+        F.max("price_eur_mwh").alias("max_price_eur_mwh"),
+        F.sum("volume_mwh").alias("total_volume_mwh"),
+    )
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic and reason: rejected lines and the topic records they came
+    from, for the ingest monitoring report."""
+    ensure_utc(spark)
+    msgs = read_table(spark, source_dir, "feed_messages")
+    _, rejects = decode_json_rows(msgs, {"timestamp": "timestamp"})
+    return rejects.groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("rejected_lines"),
+        F.count_distinct("partition", "offset").alias("affected_records"),
+    )

@@ -69,3 +69,29 @@ def test_market_api_load_matches_reference(spark, warehouse, data_dir):
         got = feeds.market_api_load(spark, source).select("response_id", "timestamp", "trading_zone",
                                                           "price_eur_mwh", "volume_mwh")
         assert_same_rows(got.collect(), expected)
+
+
+def test_added_feed_summaries(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    from gridlayers.sources.feeds import SENSOR_FEED
+
+    for source in _sources(data_dir):
+        rows, _ = brute_force.decode(_records(spark, source, [SENSOR_FEED.topic]), SENSOR_FEED.fields)
+        counts = Counter((r[1], r[0].date()) for r in rows)
+        got = {(r["sensor_id"], r["date"]): r["readings"] for r in feeds.sensor_daily_summary(spark, source).collect()}
+        assert got == dict(counts)
+        topics = [p.topic for p in FEED_PRESETS.values()]
+        _, rejects = brute_force.decode(_records(spark, source, topics), {"timestamp": "timestamp"})
+        lines, records = Counter(), defaultdict(set)
+        for topic, part, offset, _, _, reason in rejects:
+            lines[(topic, reason)] += 1
+            records[(topic, reason)].add((part, offset))
+        got = {(r["topic"], r["reason"]): (r["rejected_lines"], r["affected_records"])
+               for r in feeds.quarantine_summary(spark, source).collect()}
+        assert got == {k: (v, len(records[k])) for k, v in lines.items()}
+        market = feeds.market_daily_price_summary(spark, source)
+        total = market.agg({"prices": "sum"}).first()[0]
+        keys = read_table(spark, source, "market_data").where("timestamp IS NOT NULL AND trading_zone IS NOT NULL") \
+            .select("timestamp", "trading_zone").distinct().count()
+        assert total == keys
