@@ -7,7 +7,7 @@ the shuffle carries only group keys and partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlayers.functions.columns import (
@@ -154,6 +154,40 @@ def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> Da
     return rows.select(*keys, col).groupBy(*keys).agg(F.percentile(col, q).alias(name))
 
 
+def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
+    """Exact percentile (linear interpolation, as Spark's ``percentile``) per
+    group without gathering any group into one task.
+
+    Values are range-partitioned on (group keys, value), so every task holds
+    sorted slices and a large group spans several tasks.  Each slice is ranked
+    locally; the slices' row counts, summed in task order per group, give each
+    slice's offset (a window over at most one row per task and group).  Only
+    the rows at ranks ``floor(q(n-1))`` and ``ceil(q(n-1))`` survive, and the
+    percentile is interpolated from those two values.  Nulls are ignored;
+    group keys must be non-null.
+    """
+    c = F.col
+    vals = rows.select(*keys, c(col).alias("_v")).where(c("_v").isNotNull())
+    ordered = vals.repartitionByRange(*[c(k) for k in keys], c("_v")).withColumn("_pid", F.spark_partition_id())
+    local = ordered.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")) - 1)
+    slices = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumns({"_off": F.coalesce(F.sum("_c").over(before), F.lit(0)),
+                                 "_n": F.sum("_c").over(group)})
+    pos = F.lit(float(q)) * (c("_n") - 1).cast("double")
+    targets = slices.select("_pid", *keys, "_off", "_n", pos.alias("_pos"), F.floor(pos).alias("_lo"),
+                            F.ceil(pos).alias("_hi"))
+    rank = c("_r") + c("_off")
+    picked = local.join(targets, ["_pid", *keys]).where((rank == c("_lo")) | (rank == c("_hi")))
+    ends = picked.groupBy(*keys).agg(
+        F.max(F.when(rank == c("_lo"), c("_v"))).alias("_vlo"), F.max(F.when(rank == c("_hi"), c("_v"))).alias("_vhi"),
+        F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+    value = F.when(c("_lo") == c("_hi"), c("_vlo")).otherwise(
+        (c("_hi") - c("_pos")) * c("_vlo") + (c("_pos") - c("_lo")) * c("_vhi"))
+    return ends.select(*keys, value.alias(name))
+
+
 def _power_columns(df: DataFrame) -> DataFrame:
     c = F.col
     va = c("voltage") * c("current_amp")
@@ -225,7 +259,13 @@ def hourly_energy_p95_approx(enriched: DataFrame, accuracy: int = 10000) -> Data
 
 def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
     """Daily regional mart per place, device type, part of day and
-    season, computed from readings (not from hourly averages)."""
+    season, computed from readings (not from hourly averages).
+
+    A regional group grows with the fleet, so its 95th percentile is ranked
+    across tasks (:func:`ranked_percentile`) rather than collected per group;
+    distinct devices, locations and device-hours come from a pre-aggregated
+    member table.
+    """
     c = F.col
     rows = _power_columns(enriched).withColumns(
         {
@@ -257,7 +297,7 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
         F.count_distinct("location_id").alias("active_locations"),
         F.count_distinct("device_id", "hour_start").alias("_device_hours"),
     )
-    pct = exact_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
+    pct = ranked_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
     agg = regular.join(pct, keys).join(distinct, keys)
     cv = F.try_divide(c("daily_consumption_stddev"), c("daily_avg_consumption"))
     return agg.select(

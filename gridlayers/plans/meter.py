@@ -506,10 +506,24 @@ def hourly_energy_p95_approx(spark: SparkSession, source_dir: str, as_of=DEFAULT
     return marts.hourly_energy_p95_approx(enriched_readings(spark, source_dir, as_of))
 
 
-def regional_daily_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Daily regional mart from enriched readings."""
+REGIONAL_INPUT_COLUMNS = ["timestamp", "hour_start", "device_id", "location_id", "device_type", "region", "city",
+                          "country", "energy_kwh", "voltage", "current_amp", "power_factor"]
+
+
+def regional_daily_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                           warehouse: str | None = None) -> DataFrame:
+    """Daily regional mart from enriched readings.
+
+    The mart makes several passes (regular statistics, distinct members, the
+    ranked percentile), so the narrow enriched columns it needs are staged
+    once as a table; every pass then scans that table instead of re-running
+    the scan and joins.
+    """
     ensure_utc(spark)
-    return marts.regional_daily_summary(enriched_readings(spark, source_dir, as_of), as_of)
+    wh = Warehouse(spark, warehouse)
+    rows = wh.write(enriched_readings(spark, source_dir, as_of).select(*REGIONAL_INPUT_COLUMNS),
+                    "staging", "regional_daily_input")
+    return marts.regional_daily_summary(rows, as_of)
 
 
 def energy_daily_totals(spark: SparkSession, source_dir: str, start_date: str = "2024-01-01",

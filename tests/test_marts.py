@@ -122,3 +122,17 @@ def test_daily_counts_spine_includes_empty_days(spark):
     out = {r["date"]: r["reading_count"] for r in marts.daily_counts_on_spine(
         df, "timestamp", "2024-01-01", "2024-01-03").collect()}
     assert out == {dt.date(2024, 1, 1): 0, dt.date(2024, 1, 2): 2, dt.date(2024, 1, 3): 0}
+
+
+def test_ranked_percentile_matches_numpy_across_many_tasks(spark):
+    rng = np.random.default_rng(11)
+    groups = {"a": rng.uniform(0, 100, 1500), "b": rng.integers(0, 5, 40).astype(float), "c": np.array([7.0]),
+              "d": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    for q in (0.95, 0.5, 0.0, 1.0):
+        got = {r["g"]: r["p"] for r in marts.ranked_percentile(df, ["g"], "v", q, "p").collect()}
+        builtin = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", q).alias("p")).collect()}
+        for g, vs in groups.items():
+            assert math.isclose(got[g], float(np.percentile(vs, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
+            assert got[g] == builtin[g]
