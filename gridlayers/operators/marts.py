@@ -141,19 +141,6 @@ def device_active_days_approx(enriched: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
-def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
-    """Exact percentile (linear interpolation) of ``col`` per group, computed
-    on rows narrowed to the keys and the value.
-
-    Kept apart from the other aggregates of a mart: the percentile needs an
-    object buffer per group, and narrow rows keep that aggregation (and its
-    sort-based fallback for many groups) cheap while the regular aggregates
-    stay in code-generated hash aggregation.  The results are partitioned on
-    the same keys, so joining them back needs no extra shuffle.
-    """
-    return rows.select(*keys, col).groupBy(*keys).agg(F.percentile(col, q).alias(name))
-
-
 def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
     """Exact percentile (linear interpolation, as Spark's ``percentile``) per
     group without gathering any group into one task.
@@ -188,6 +175,34 @@ def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> D
     return ends.select(*keys, value.alias(name))
 
 
+HOT_GROUP_ROWS = 500_000
+
+
+def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str,
+                     max_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Exact percentile (linear interpolation) per group, safe for hot groups.
+
+    Values are counted per group first.  Groups with at most
+    ``max_group_rows`` values use Spark's exact ``percentile``, which keeps one
+    value map per group in one task; that memory is now bounded by the check.
+    Larger groups (a hot device or place) are ranked across tasks with
+    :func:`ranked_percentile`.  When no group is hot, which a one-row probe
+    decides, only the first path runs.  Group keys must be non-null.
+    """
+    narrow = rows.select(*keys, col)
+    sizes = narrow.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > max_group_rows).select(*keys)
+
+    def builtin(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.percentile(col, q).alias(name))
+
+    if hot.limit(1).count() == 0:
+        return builtin(narrow)
+    regular = join_dimension(narrow, hot, list(keys), "left_anti")
+    heavy = join_dimension(narrow, hot, list(keys), "left_semi")
+    return builtin(regular).unionByName(ranked_percentile(heavy, keys, col, q, name))
+
+
 def _power_columns(df: DataFrame) -> DataFrame:
     c = F.col
     va = c("voltage") * c("current_amp")
@@ -210,7 +225,9 @@ def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
     maximum itself is the greatest hourly maximum of the device.  Everything
     is therefore computed from one aggregation of the readings, and the only
     join is between aggregated tables (one row per hour group and one per
-    device), never a window over a device's rows.
+    device), never a window over a device's rows.  A hot device can fill one
+    hour with very many readings, so such hours get their percentile ranked
+    across tasks (:func:`exact_percentile`).
     """
     c = F.col
     rows = _power_columns(enriched).withColumns(
@@ -261,8 +278,8 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
     """Daily regional mart per place, device type, part of day and
     season, computed from readings (not from hourly averages).
 
-    A regional group grows with the fleet, so its 95th percentile is ranked
-    across tasks (:func:`ranked_percentile`) rather than collected per group;
+    A regional group grows with the fleet, so groups above a row bound get
+    their 95th percentile ranked across tasks (:func:`exact_percentile`);
     distinct devices, locations and device-hours come from a pre-aggregated
     member table.
     """
@@ -297,7 +314,7 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
         F.count_distinct("location_id").alias("active_locations"),
         F.count_distinct("device_id", "hour_start").alias("_device_hours"),
     )
-    pct = ranked_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
+    pct = exact_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
     agg = regular.join(pct, keys).join(distinct, keys)
     cv = F.try_divide(c("daily_consumption_stddev"), c("daily_avg_consumption"))
     return agg.select(

@@ -489,12 +489,23 @@ def device_active_days_approx(spark: SparkSession, source_dir: str, as_of=DEFAUL
     return marts.device_active_days_approx(enriched_readings(spark, source_dir, as_of))
 
 
+# Enriched columns the hourly fact and the regional mart read.
+MART_INPUT_COLUMNS = ["timestamp", "hour_start", "device_id", "location_id", "device_type", "region", "city",
+                          "country", "energy_kwh", "voltage", "current_amp", "power_factor"]
+
+
 def hourly_consumption_fact(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                             warehouse: str | None = None) -> DataFrame:
-    """Hourly consumption fact, stored partitioned by month of ``date_key``."""
+    """Hourly consumption fact, stored partitioned by month of ``date_key``.
+
+    The narrow enriched columns are staged once, as for the regional mart,
+    because the fact makes several passes (statistics, ranked percentile).
+    """
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
-    fact = marts.hourly_consumption_fact(enriched_readings(spark, source_dir, as_of), as_of)
+    rows = wh.write(enriched_readings(spark, source_dir, as_of).select(*MART_INPUT_COLUMNS),
+                    "staging", "hourly_fact_input")
+    fact = marts.hourly_consumption_fact(rows, as_of)
     fact = fact.withColumn("month_key", F.trunc("date_key", "month"))
     return wh.write(fact, "cdm", "fct_hourly_consumption", partition_by=["month_key"],
                     cluster_by=["device_id"]).drop("month_key")
@@ -506,10 +517,6 @@ def hourly_energy_p95_approx(spark: SparkSession, source_dir: str, as_of=DEFAULT
     return marts.hourly_energy_p95_approx(enriched_readings(spark, source_dir, as_of))
 
 
-REGIONAL_INPUT_COLUMNS = ["timestamp", "hour_start", "device_id", "location_id", "device_type", "region", "city",
-                          "country", "energy_kwh", "voltage", "current_amp", "power_factor"]
-
-
 def regional_daily_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                            warehouse: str | None = None) -> DataFrame:
     """Daily regional mart from enriched readings.
@@ -521,7 +528,7 @@ def regional_daily_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     """
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
-    rows = wh.write(enriched_readings(spark, source_dir, as_of).select(*REGIONAL_INPUT_COLUMNS),
+    rows = wh.write(enriched_readings(spark, source_dir, as_of).select(*MART_INPUT_COLUMNS),
                     "staging", "regional_daily_input")
     return marts.regional_daily_summary(rows, as_of)
 

@@ -136,3 +136,13 @@ def test_ranked_percentile_matches_numpy_across_many_tasks(spark):
         for g, vs in groups.items():
             assert math.isclose(got[g], float(np.percentile(vs, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
             assert got[g] == builtin[g]
+
+
+def test_exact_percentile_splits_hot_groups(spark):
+    rng = np.random.default_rng(5)
+    hot = [("hot", float(v)) for v in rng.uniform(0, 10, 300)]
+    cold = [(f"g{i}", float(v)) for i in range(20) for v in rng.uniform(0, 10, 5)]
+    df = spark.createDataFrame(hot + cold + [("nulls", None)], "g string, v double").repartition(6)
+    got = {r["g"]: r["p"] for r in marts.exact_percentile(df, ["g"], "v", 0.95, "p", max_group_rows=50).collect()}
+    want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", 0.95).alias("p")).collect()}
+    assert got == want
