@@ -132,7 +132,7 @@ def merge_river_batch(wh: Warehouse, batch: DataFrame, as_of=DEFAULT_AS_OF) -> D
     stored = wh.read(*CLEAN_RIVER)
     fresh = dedup.merge_new_keys(stored, batch, dedup.RIVER_KEYS, dedup.RIVER_PAYLOAD)
     fresh = fresh.select(*dedup.RIVER_KEYS, *dedup.RIVER_PAYLOAD, as_of_ts(as_of).alias("inserted_at"),
-                         F.lit("dbt_clean").alias("source"), F.date_format("timestamp", "yyyy-MM").alias("month"))
+                         F.lit(dedup.CLEAN_SOURCE).alias("source"), F.date_format("timestamp", "yyyy-MM").alias("month"))
     fresh = wh.write(fresh, "staging", "dds_river_flow_clean__new")
     months = [r[0] for r in fresh.select("month").distinct().collect()]
     if not months:
