@@ -76,18 +76,23 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse tables.
 
     ``spark.gridlayers.warehouse.dir`` wins; otherwise the warehouse lives in
-    the shared checkpoint folder, so every executor can read what a job wrote.
+    the shared checkpoint folder, so every executor can read what a job wrote;
+    without one, in the session's SQL warehouse folder.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "No shared folder for warehouse tables: set spark.checkpoint.dir "
-            f"or {WAREHOUSE_CONF}"
-        )
-    return root.rstrip("/") + "/gridlayers-warehouse"
+    if root:
+        return root.rstrip("/") + "/gridlayers-warehouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gridlayers-warehouse"
+
+
+def stream_state_root(spark: SparkSession) -> str:
+    """Folder for stream checkpoints: the shared checkpoint folder, else the
+    warehouse root."""
+    root = checkpoint_root(spark)
+    return (root or warehouse_root(spark)).rstrip("/")
 
 
 def source_tag(source_dir: str) -> str:
