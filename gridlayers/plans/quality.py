@@ -258,6 +258,36 @@ FROM u
 """
 
 
+def _auto_column_tests_sql(tables) -> str:
+    """DuckDB SQL of the name-derived column tests over landed tables."""
+    from gridlayers.sources.tables import SCHEMAS as _SCHEMAS
+
+    parts = []
+    for table in tables:
+        cols = [c.strip().split(" ")[0] for c in _SCHEMAS[table].split(",")]
+        for col, test in quality.derive_column_tests(cols):
+            q = f'"{col}"'
+            if test == "not_null":
+                failed = f"(SELECT count(*) FROM {table} WHERE {q} IS NULL)"
+            elif test == "unique":
+                failed = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+                          f"WHERE {q} IS NOT NULL GROUP BY {q} HAVING count(*) > 1))")
+            elif test == "non_negative":
+                num = f"TRY_CAST({q} AS DOUBLE)"
+                failed = (f"(SELECT count(*) FROM {table} "
+                          f"WHERE NOT coalesce(NOT isnan({num}) AND {num} >= 0, false))")
+            else:
+                continue
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{test}' AS test, "
+                         f"CAST({failed} AS BIGINT) AS failed_rows")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH r AS ({body})\nSELECT *, CASE WHEN failed_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS result "
+            "FROM r")
+
+
+AUTO_COLUMN_TESTS_SQL = _auto_column_tests_sql(("devices_raw", "river_flow", "market_data", "device_registry"))
+
+
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "dq_test_summary")
 
