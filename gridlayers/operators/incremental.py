@@ -31,18 +31,26 @@ def high_water_mark(target: DataFrame, cursor: str = "updated_at"):
     return hwm if hwm is not None else EPOCH
 
 
-def incremental_append(target: DataFrame, source: DataFrame, cursor: str = "updated_at") -> DataFrame:
+def incremental_append(target: DataFrame, source: DataFrame, cursor: str = "updated_at",
+                       lookback: _dt.timedelta | None = None) -> DataFrame:
     """Source rows newer than the target's high-water mark (strictly); rows
-    without a cursor never load.  The first run (empty target) loads all."""
+    without a cursor never load.  The first run (empty target) loads all.
+
+    ``lookback`` moves the mark back to pick up late rows; use it only with
+    keyed loads (:func:`delete_insert`), which replace rows they load again.
+    """
     hwm = high_water_mark(target, cursor)
+    if lookback is not None and hwm != EPOCH:
+        hwm = hwm - lookback
     return source.where(F.col(cursor) > F.lit(hwm))
 
 
 def delete_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                  cursor: str = "updated_at") -> DataFrame:
+                  cursor: str = "updated_at", lookback: _dt.timedelta | None = None) -> DataFrame:
     """Next target state of a keyed load: target rows whose key has no newer
-    source row, plus every newer source row."""
-    new = incremental_append(target, source, cursor)
+    source row, plus every newer source row (newer than the mark minus
+    ``lookback`` when given)."""
+    new = incremental_append(target, source, cursor, lookback)
     kept = target.join(new.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(new)
 

@@ -94,3 +94,15 @@ def test_insert_missing_is_idempotent(spark):
     added = incremental.insert_missing(target, source, ["location_id"])
     assert added.collect() == [(3, "c")]
     assert incremental.insert_missing(target.unionByName(added), source, ["location_id"]).count() == 0
+
+
+def test_lookback_picks_up_late_rows_in_keyed_loads(spark):
+    target = _reg(spark, [(1, "active", 10, D(2023, 1, 1), D(2024, 5, 31))])
+    late = _reg(spark, [(2, "active", 20, D(2023, 1, 1), D(2024, 5, 30)), (1, "error", 10, D(2023, 1, 1),
+                                                                         D(2024, 6, 2))])
+    strict = incremental.delete_insert(target, late, ["device_id"])
+    assert sorted(r["device_id"] for r in strict.collect()) == [1]
+    wide = incremental.delete_insert(target, late, ["device_id"], lookback=dt.timedelta(days=2))
+    assert sorted((r["device_id"], r["status"]) for r in wide.collect()) == [(1, "error"), (2, "active")]
+    again = incremental.delete_insert(wide, late, ["device_id"], lookback=dt.timedelta(days=2))
+    assert_same_rows(again.collect(), wide.collect())
