@@ -21,14 +21,33 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast_all(dfs: Sequence[DataFrame], max_rows: Sequence[int]) -> list[bool]:
+    """Size checks of several dimensions in one Spark job: ``dfs[i]`` fits
+    when it has at most ``max_rows[i]`` rows."""
+    parts = [df.limit(bound + 1).select(F.lit(i).alias("_i")) for i, (df, bound) in enumerate(zip(dfs, max_rows))]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    counts = {r["_i"]: r["n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= bound for i, bound in enumerate(max_rows)]
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when it is small."""
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
+    """Join a fact to a dimension, broadcasting the dimension when it is small.
+
+    ``small`` passes a size check already made (see
+    :func:`fits_broadcast_all`); otherwise the dimension is counted here.
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        if small is None:
+            small = fits_broadcast(dim, max_broadcast_rows)
+        if small:
+            dim = F.broadcast(dim)
     return fact.join(dim, keys, how)

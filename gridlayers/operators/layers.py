@@ -20,7 +20,7 @@ from gridlayers.functions.columns import (
     day_of_week,
     not_nan,
 )
-from gridlayers.operators.joins import join_dimension
+from gridlayers.operators.joins import fits_broadcast_all, join_dimension
 
 # Validation ranges of the ods reading layer (inclusive bounds).
 VOLTAGE_RANGE = (180.0, 250.0)
@@ -186,14 +186,15 @@ def enrich_readings(
         "location_id", "location_name", "region", "city", "country", "location_type",
         "region_category", "timezone_offset_hours",
     )
-    joined = join_dimension(readings, dev, "device_id", "inner", device_broadcast_rows)
+    dev_small, loc_small = fits_broadcast_all([dev, loc], [device_broadcast_rows, location_broadcast_rows])
+    joined = join_dimension(readings, dev, "device_id", "inner", small=dev_small)
     if keep_unknown_location:
-        joined = join_dimension(joined, loc, "location_id", "left", location_broadcast_rows)
+        joined = join_dimension(joined, loc, "location_id", "left", small=loc_small)
         joined = joined.fillna({"location_name": "", "region": "", "city": "", "country": "",
                                 "location_type": "", "region_category": "",
                                 "timezone_offset_hours": 0})
     else:
-        joined = join_dimension(joined, loc, "location_id", "inner", location_broadcast_rows)
+        joined = join_dimension(joined, loc, "location_id", "inner", small=loc_small)
     return derive_reading_metrics(joined).select(*DDS_COLUMNS)
 
 

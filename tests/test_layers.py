@@ -137,3 +137,10 @@ def test_location_dimension_flags(spark):
         spark.createDataFrame(rows, SCHEMAS["location_catalog"]), AS_OF).collect()}
     assert (out[1]["has_coordinates"], out[1]["has_address"], out[1]["business_status"]) == (True, False, "active")
     assert (out[2]["has_coordinates"], out[2]["has_address"], out[2]["business_status"]) == (False, True, "inactive")
+
+
+def test_size_checks_in_one_job(spark):
+    from gridlayers.operators.joins import fits_broadcast_all
+
+    a, b = spark.range(5), spark.range(50)
+    assert fits_broadcast_all([a, b, b.limit(0)], [5, 10, 0]) == [True, False, True]
