@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlayers.llm.graph import components, label_rows
+from gridlayers.llm.hashing import BASE, INVERSE, mixed, powers
 from gridlayers.llm.storage import corpus_table, staged
 
 WORDS = 5
@@ -34,18 +35,6 @@ BATCH, MISS = 21, 1e-4
 TEXT_TOGETHER, BUCKET_TOGETHER = 1 << 20, 2_048
 
 ODD = np.random.default_rng(11).integers(1, 1 << 63, 2 * VALUES + WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
