@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlayers.llm.storage import corpus_table, staged
+from gridlayers.llm.storage import corpus_table, row_key, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a slot: this many at most, fewer in a small corpus so that its
@@ -158,6 +158,18 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", seed: int = 17) -> Dat
     )
 
 
+def mixed_corpus(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its words are
+    taken, to the nearest whole document, and not at all if that is nought."""
+    keyed = docs.withColumn("_row", row_key())
+    taken = mixed_documents(keyed, "_row", seed).where("size > 0").groupBy("_row").agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
+    return (
+        keyed.join(taken, "_row").withColumn("_nth", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(*docs.columns)
+    )
+
+
 def mixing_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mix of all stored documents."""
     return mixed_documents(corpus_table(spark, source_dir, "documents"))

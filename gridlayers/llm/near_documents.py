@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridlayers.llm.graph import components, label_rows
 from gridlayers.llm.hashing import BASE, INVERSE, mixed, powers
-from gridlayers.llm.storage import corpus_table, staged
+from gridlayers.llm.storage import corpus_table, row_key, staged
 
 WORDS = 5
 #: A pair with similarity 0.8 shares a band of 6 values with a probability of
@@ -241,6 +241,14 @@ def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(check, "a binary, b binary")
 
 
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one
+    with the least doc_id."""
+    keyed = docs.withColumn("_row", row_key())
+    kept = near_documents(keyed, "_row", percent).where("kept").select("_row").distinct()
+    return keyed.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def near_documents_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all stored documents with a similarity of 0.85 or more."""
     return near_documents(corpus_table(spark, source_dir, "documents"), percent=85)

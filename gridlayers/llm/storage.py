@@ -9,7 +9,8 @@ import zipfile
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlayers.session import checkpoint_root
 
@@ -55,3 +56,12 @@ def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the corpus folder."""
     share_package(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+def row_key() -> Column:
+    """Names a document by its doc_id and text, in the order of doc_id.
+
+    Ids may repeat with other texts; rows that agree in both are copies.
+    """
+    number = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, "0")
+    return F.concat(number, F.lit(":"), F.hex(F.xxhash64("text")))

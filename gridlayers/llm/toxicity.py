@@ -24,6 +24,8 @@ SAMPLE, MAX_TERMS = 30_000, 5_000
 #: Log-likelihood ratio that a term needs; chance reaches it once in a million.
 LEAST_EVIDENCE = 25.0
 LISTS = 4
+#: How often a given label is taken to be right.
+LABEL_RIGHT = 0.98
 #: Common insults, by language.
 INSULTS = {
     "en": "clown creep disgusting dumb fool freak idiot imbecile jerk loser moron pathetic scum stupid trash worthless",
@@ -75,21 +77,22 @@ class Voters:
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Probability of each row to be toxic, by a generative model of the votes.
 
-    The given label is one more voter, right in most cases but not all.  Voters
-    that agree beyond what the classes explain count as less than one each.
+    The given label is one more vote, of known accuracy: right in most cases,
+    but not in all.  Voters that agree beyond what the classes explain count as
+    less than one each.
     """
-    votes = np.c_[votes, labels]
-    toxic = np.where(labels > 0, 0.95, 0.05)
+    toxic = np.where(labels > 0, LABEL_RIGHT, 1 - LABEL_RIGHT)
+    given = np.where(labels > 0, 1, -1) * np.log(LABEL_RIGHT / (1 - LABEL_RIGHT))
+    chance_agreement = max(0.1, 3 / len(votes) ** 0.5)
     for _ in range(rounds):
         total = np.array([(1 - toxic).sum(), toxic.sum()])
         chance = np.stack([(1 - toxic) @ votes + 0.05, toxic @ votes + 0.1]) / (total[:, None] + 1)
-        expected = np.outer(1 - toxic, chance[0]) + np.outer(toxic, chance[1])
-        rest = votes - expected
+        rest = votes - np.outer(1 - toxic, chance[0]) - np.outer(toxic, chance[1])
         spread = np.sqrt((rest * rest).mean(0)) + 1e-6
         alike = np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread))
-        weight = 1 / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(0))
+        weight = 1 / np.maximum(1, np.where(alike > chance_agreement, alike, 0).sum(0))
         ratio = np.log(chance[1] / chance[0]), np.log((1 - chance[1]) / (1 - chance[0]))
-        logit = np.log((total[1] + 1) / (total[0] + 1)) + (votes * ratio[0] + (1 - votes) * ratio[1]) @ weight
+        logit = given + (votes * ratio[0] + (1 - votes) * ratio[1]) @ weight
         toxic = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return toxic
 
