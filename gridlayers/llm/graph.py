@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlayers.llm.storage import staged
 
 
+class Groups:
+    """Joins numbered items whose groups touch."""
+
+    def __init__(self, n: int):
+        self.up = np.arange(n)
+
+    def join(self, items: np.ndarray) -> None:
+        roots = np.unique(self.up[items])
+        while not np.array_equal(self.up[roots], roots):
+            roots = np.unique(self.up[roots])
+        self.up[roots] = roots[0]
+        self.up[items] = roots[0]
+
+    def roots(self) -> np.ndarray:
+        while not np.array_equal(self.up, self.up[self.up]):
+            self.up = self.up[self.up]
+        return self.up
+
+
 def components(links: DataFrame) -> DataFrame:
     """Component of every node that has a link.
 

@@ -7,7 +7,8 @@ miss probability.  The full sets decide on the pairs that remain.
 
 Large groups stay cheap: equal sets are compared once, every candidate first
 meets one hub of its bucket, and only buckets that hold several components
-after that are compared in full, in blocks.
+after that are compared in full, in blocks that return no more links than
+documents.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlayers.llm.graph import components, label_rows
+from gridlayers.llm.graph import Groups, components, label_rows
 from gridlayers.llm.hashing import BASE, INVERSE, mixed, powers
 from gridlayers.llm.storage import corpus_table, row_key, staged
 
@@ -117,9 +118,11 @@ def least_matches(least: float) -> np.ndarray:
     return np.array(found)
 
 
-def _full_matches(a: pd.DataFrame, b: pd.DataFrame, needed: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row of ``a`` and one of ``b`` that may be similar and belong
-    to different components."""
+def _likely_pairs(
+    a: pd.DataFrame, b: pd.DataFrame, needed: np.ndarray, percent: int, band: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``a`` and one of ``b`` that may be similar, belong to
+    different components and share no band before this one."""
     x, y = (np.frombuffer(b"".join(d["signature"]), np.uint16).reshape(-1, VALUES).T.copy() for d in (a, b))
     n, m = a["n_shingles"].to_numpy()[:, None], b["n_shingles"].to_numpy()
     open_ = a["root"].to_numpy()[:, None] != b["root"].to_numpy()
@@ -131,9 +134,32 @@ def _full_matches(a: pd.DataFrame, b: pd.DataFrame, needed: np.ndarray, percent:
             matches += x[v][i] == y[v][j]
         left = matches >= least
         i, j, matches = i[left], j[left], matches[left]
+    for k in range(0, band * BAND_VALUES, BAND_VALUES):
+        left = np.zeros(len(i), bool)
+        for v in range(k, k + BAND_VALUES):
+            left |= x[v][i] != y[v][j]
+        i, j = i[left], j[left]
     return i, j
 
 
+def _common(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets ``i`` with the sets ``j``."""
+    used, at = np.unique(np.r_[i, j], return_inverse=True)
+    row = np.repeat(np.arange(len(used)), [len(sets[k]) for k in used])
+    _, value, count = np.unique(np.concatenate([sets[k] for k in used]), return_inverse=True, return_counts=True)
+    shared = count > 1
+    row, value = row[shared[value]], (np.cumsum(shared) - 1)[value[shared[value]]]
+    order = np.argsort(value, kind="stable")
+    row, value = row[order], value[order]
+    total = np.zeros((len(used), len(used)), np.float32)
+    for low in range(0, int(shared.sum()), 2048):
+        a, b = np.searchsorted(value, [low, low + 2048])
+        has = np.zeros((len(used), 2048), np.float32)
+        has[row[a:b], value[a:b] - low] = 1
+        total += has @ has.T
+    return total[at[:len(i)], at[len(i):]].astype(np.int64)
+
+
 def near_documents(docs: DataFrame, key: str = "doc_id", percent: int = 80) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity
     of at least ``percent`` / 100, over links.
@@ -150,10 +176,10 @@ def near_documents(docs: DataFrame, key: str = "doc_id", percent: int = 80) -> D
     sets = rows.where("node is not null").groupBy("node").agg(
         F.min(F.struct("text_key", "n_shingles", "signature", "bands")).alias("s")).select("node", "s.*")
     sets = staged(sets, "sets")
-    banded = sets.select("node", F.explode("bands").alias("band"))
+    banded = sets.select("node", F.posexplode("bands").alias("nth", "band"))
     hub = F.min(F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("hub")))["hub"]
-    buckets = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members"), hub.alias("hub")).where("members > 1")
-    crowded = staged(banded.join(buckets, "band"), "buckets")
+    buckets = banded.groupBy("nth", "band").agg(F.count(F.lit(1)).alias("members"), hub.alias("hub")).where("members > 1")
+    crowded = staged(banded.join(buckets, ["nth", "band"]), "buckets")
 
     needed = least_matches(percent / 100)
     full = _full_sets(text, sets, crowded)
@@ -176,33 +202,41 @@ def near_documents(docs: DataFrame, key: str = "doc_id", percent: int = 80) -> D
     roots = components(links)
 
     # Buckets whose members are not one component yet.
-    members = crowded.select("band", "node", "members").join(roots, "node", "left").withColumn(
+    members = crowded.select("nth", "band", "node", "members").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    split = members.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
+    split = members.groupBy("nth", "band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("nth", "band")
     blocks = F.ceil(F.col("members") / BUCKET_TOGETHER).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # Each pair of blocks is one group; a row goes to every group of its block.
     dealt = (
-        members.join(split, "band").join(sets.select("node", "n_shingles", "signature"), "node")
+        members.join(split, ["nth", "band"]).join(sets.select("node", "n_shingles", "signature"), "node").join(full, "node")
         .withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
-        .select("band", "x", "y", "own", "node", "root", "n_shingles", "signature")
+        .select("band", "nth", "x", "y", "own", "node", "root", "n_shingles", "signature", "shingles")
     )
 
     def compare(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node").reset_index(drop=True)
-        a, b = rows[rows["own"] == group[1]], rows[rows["own"] == group[2]]
-        found = []
-        for k in range(0, len(a), 256):
-            i, j = _full_matches(a.iloc[k:k + 256], b, needed, percent)
-            found.append(pd.DataFrame({"a": a["node"].to_numpy()[i + k], "b": b["node"].to_numpy()[j]}))
-        found = pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
-        return found[found["a"] < found["b"]] if group[1] == group[2] else found
-
-    more = dealt.groupBy("band", "x", "y").applyInPandas(compare, "a binary, b binary")
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = staged(_similar(more, full, percent), "more-links")
+        """Links within a bucket, each node with one that it is joined to."""
+        rows = rows.sort_values("node", ignore_index=True)
+        a, b = (np.flatnonzero(rows["own"] == k) for k in group[2:])
+        found = [_likely_pairs(rows.iloc[a[k:k + 256]], rows.iloc[b], needed, percent, group[1]) for k in range(0, len(a), 256)]
+        i = np.concatenate([a[k * 256 + x] for k, (x, _) in enumerate(found)]) if found else a
+        j = np.concatenate([b[y] for _, y in found]) if found else a
+        groups = Groups(len(rows))
+        if len(i) and len(j):
+            sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+            common, size = _common(sets, i, j), rows["n_shingles"].to_numpy()
+            linked = 100 * common >= percent * (size[i] + size[j] - common)
+            i, j = i[linked], j[linked]
+            starts = np.flatnonzero(np.r_[True, i[1:] != i[:-1]]) if len(i) else i
+            for low, high in zip(starts, np.r_[starts[1:], len(i)]):
+                groups.join(np.r_[i[low], j[low:high]])
+        root, node = groups.roots(), rows["node"].to_numpy()
+        some = np.flatnonzero(root != np.arange(len(root)))
+        return pd.DataFrame({"a": node[some], "b": node[root[some]]})
+
+    more = staged(dealt.groupBy("band", "nth", "x", "y").applyInPandas(compare, "a binary, b binary"), "more-links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
     return label_rows(rows.select("id", "n_shingles", "node"), roots).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlayers.llm import vectors
-from gridlayers.llm.graph import components, label_rows
+from gridlayers.llm.graph import Groups, components, label_rows
 from gridlayers.llm.storage import corpus_table, staged
 
 PART_LENGTH, CODES = 8, 256
@@ -47,25 +47,6 @@ class Quantiser:
         return np.sqrt(total)
 
 
-class Groups:
-    """Joins numbered items whose groups touch."""
-
-    def __init__(self, n: int):
-        self.up = np.arange(n)
-
-    def join(self, items: np.ndarray) -> None:
-        roots = np.unique(self.up[items])
-        while not np.array_equal(self.up[roots], roots):
-            roots = np.unique(self.up[roots])
-        self.up[roots] = roots[0]
-        self.up[items] = roots[0]
-
-    def roots(self) -> np.ndarray:
-        while not np.array_equal(self.up, self.up[self.up]):
-            self.up = self.up[self.up]
-        return self.up
-
-
 def _unit(column: pd.Series) -> np.ndarray:
     x = np.stack(column.to_numpy()).astype(np.float64)
     x /= np.abs(x).max(1)[:, None]  # keeps squares of extreme components finite
