@@ -4,10 +4,10 @@ changes, retention, compaction, backups and restores.
 Plain Parquet has no row-level DELETE or UPDATE, so changes are computed per
 partition: only partitions holding affected rows are read, the new contents
 are staged in a separate folder, and the staged partitions are swapped in with
-dynamic partition overwrite.  Untouched partitions keep their files.  Folders
-are removed only when this process wrote them in the same run (see
-:class:`RunLedger`); a table written earlier is never deleted from here.  The
-swap is not atomic across partitions, so a single writer per table is assumed.
+dynamic partition overwrite.  Untouched partitions keep their files.  Partitions
+that end up empty or expire leave the table through its metadata, so upkeep works
+on tables of any age and deletes no folder.  The swap is not atomic across
+partitions, so a single writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -22,45 +22,11 @@ from pyspark.sql import types as T
 from gridlayers.sources.warehouse import Warehouse
 
 
-class RunLedger:
-    """Paths written by this process in the current run.
-
-    Deleting a folder is allowed only for paths recorded here, so upkeep can
-    never remove data it did not itself create in this run.
-    """
-
-    _made: set[str] = set()
-
-    @classmethod
-    def record(cls, path: str) -> None:
-        cls._made.add(path.rstrip("/"))
-
-    @classmethod
-    def owns(cls, path: str) -> bool:
-        p = path.rstrip("/")
-        return any(p == m or p.startswith(m + "/") for m in cls._made)
-
-
-class RefusedDeletion(RuntimeError):
-    """Raised instead of deleting a folder this run did not create."""
-
-
-def _delete_dir(wh: Warehouse, path: str) -> bool:
-    if not RunLedger.owns(path):
-        raise RefusedDeletion(f"not created in this run, left in place: {path}")
-    fs, p = wh._fs_path(path)
-    if fs.exists(p):
-        return bool(fs.delete(p, True))
-    return False
-
-
 def store_table(wh: Warehouse, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table for upkeep and record it as made in this run."""
-    stored = wh.write(df, layer, name, partition_by=partition_by, sort_by=sort_by,
-                      cluster_by=[] if partition_by else None)
-    RunLedger.record(wh.path(layer, name))
-    return stored
+    """Write a table in the layout that upkeep expects."""
+    return wh.write(df, layer, name, partition_by=partition_by, sort_by=sort_by,
+                    cluster_by=[] if partition_by else None)
 
 
 def _affected_values(rows: DataFrame, partition_col: str) -> list:
@@ -74,13 +40,10 @@ def _swap_partitions(wh: Warehouse, layer: str, name: str, new_rows: DataFrame,
     affected partitions that end up empty."""
     stage = wh.write(new_rows, "staging", f"{name}__swap", partition_by=[partition_col],
                      sort_by=sort_by, cluster_by=[])
-    RunLedger.record(wh.path("staging", f"{name}__swap"))
     wh.write(stage, layer, name, partition_by=[partition_col], sort_by=sort_by, cluster_by=[], dynamic=True)
-    kept = set(_affected_values(stage, partition_col))
-    for value in affected:
-        if value not in kept:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-            _delete_dir(wh, f"{wh.path(layer, name)}/{partition_col}={folder}")
+    emptied = set(affected) - set(_affected_values(stage, partition_col))
+    if emptied:
+        wh.drop_partitions(layer, name, emptied)
     return wh.read(layer, name)
 
 
@@ -132,16 +95,17 @@ def replace_partitions(wh: Warehouse, layer: str, name: str, source: DataFrame,
 
     Every partition holding a source row is replaced by exactly the source
     rows of that partition; other partitions keep their files.  With
-    ``merge_key``, only source rows with ``merge_key >= max(merge_key)`` of the
-    table count (a late-arriving window).
+    ``merge_key``, only partitions with a source row at or after the table's
+    greatest ``merge_key`` are replaced (a late-arriving window), each by all its
+    source rows.
     """
     rows = source
     if merge_key is not None:
         bound = wh.read(layer, name).agg(F.max(merge_key)).first()[0]
         if bound is not None:
-            rows = rows.where(F.col(merge_key) >= F.lit(bound))
+            recent = _affected_values(rows.where(F.col(merge_key) >= F.lit(bound)), partition_col)
+            rows = rows.where(_in_partitions(rows, partition_col, recent))
     staged = wh.write(rows, "staging", f"{name}__replace", partition_by=[partition_col], cluster_by=[])
-    RunLedger.record(wh.path("staging", f"{name}__replace"))
     return wh.write(staged, layer, name, partition_by=[partition_col], cluster_by=[], dynamic=True)
 
 
@@ -191,8 +155,9 @@ def apply_retention(wh: Warehouse, layer: str, name: str, partition_col: str = "
     """Drop every monthly partition that ends before ``as_of - days_to_keep``
     days.  Kept partitions (and the null-time partition) are not rewritten."""
     months = wh.list_partition_values(layer, name, partition_col)
-    for month in expired_months(months, days_to_keep, as_of):
-        _delete_dir(wh, f"{wh.path(layer, name)}/{partition_col}={month}")
+    expired = expired_months(months, days_to_keep, as_of)
+    if expired:
+        wh.drop_partitions(layer, name, expired)
     return wh.read(layer, name)
 
 
@@ -210,7 +175,6 @@ def compact_table(wh: Warehouse, layer: str, name: str, partition_col: str, sort
     n_files = max(1, int(total // target_file_bytes) + 1)
     ordered = rows.repartitionByRange(n_files, F.col(partition_col), *[F.col(c) for c in sort_by])
     stage = wh.write(ordered, "staging", f"{name}__compact", partition_by=[partition_col], sort_by=sort_by)
-    RunLedger.record(wh.path("staging", f"{name}__compact"))
     # The staged files already have the target layout: copy them file by file.
     wh.write(stage, layer, name, partition_by=[partition_col], sort_by=sort_by, dynamic=True)
     return wh.read(layer, name)
@@ -221,7 +185,9 @@ def compact_table(wh: Warehouse, layer: str, name: str, partition_col: str, sort
 def content_hash(df: DataFrame) -> Column:
     """Order-independent fingerprint of a multiset of rows: the row count and
     the exact decimal sum of each row's 64-bit hash (as text)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # The hash passes over nulls, so where they stand is hashed as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    h = F.xxhash64(nulls, *[F.col(c) for c in df.columns]).cast("decimal(38,0)")
     return F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.coalesce(F.sum(h), F.lit(0)).cast("string"))
 
 
@@ -246,7 +212,6 @@ def backup_tables(wh: Warehouse, tables: Mapping[str, DataFrame], name: str, kee
     for table, df in tables.items():
         snap = wh.write(df, f"backups/{table}", name, partition_by=partition_by,
                         cluster_by=[] if partition_by else None)
-        RunLedger.record(wh.path(f"backups/{table}", name))
         sides = table_fingerprint(df).withColumn("side", F.lit("live")).unionByName(
             table_fingerprint(snap).withColumn("side", F.lit("snapshot")))
         found = {r["side"]: (r["row_count"], r["content_hash"]) for r in sides.collect()}

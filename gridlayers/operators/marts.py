@@ -141,7 +141,7 @@ def device_active_days_approx(enriched: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
-def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
+def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> DataFrame:
     """Exact percentile (linear interpolation, as Spark's ``percentile``) per
     group without gathering any group into one task.
 
@@ -150,14 +150,16 @@ def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> D
     locally; the slices' row counts, summed in task order per group, give each
     slice's offset (a window over at most one row per task and group).  Only
     the rows at ranks ``floor(q(n-1))`` and ``ceil(q(n-1))`` survive, and the
-    percentile is interpolated from those two values.  Nulls are ignored;
-    group keys must be non-null.
+    percentile is interpolated from those two values.  Nulls are ignored,
+    and a group of nulls gets null; group keys must be non-null.
     """
     c = F.col
-    vals = rows.select(*keys, c(col).alias("_v")).where(c("_v").isNotNull())
-    ordered = vals.repartitionByRange(*[c(k) for k in keys], c("_v")).withColumn("_pid", F.spark_partition_id())
-    local = ordered.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")) - 1)
-    slices = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    vals = rows.select(*keys, c(col).alias("_v"))
+    # Both branches below must see the same slices, so these are stored.
+    ordered = vals.repartitionByRange(*[c(k) for k in keys], c("_v").asc_nulls_last()).withColumn(
+        "_pid", F.spark_partition_id()).checkpoint()
+    local = ordered.withColumn("_r", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(c("_v").asc_nulls_last())) - 1)
+    slices = ordered.groupBy("_pid", *keys).agg(F.count("_v").alias("_c"))
     group = Window.partitionBy(*keys)
     before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumns({"_off": F.coalesce(F.sum("_c").over(before), F.lit(0)),
@@ -172,35 +174,7 @@ def ranked_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> D
         F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
     value = F.when(c("_lo") == c("_hi"), c("_vlo")).otherwise(
         (c("_hi") - c("_pos")) * c("_vlo") + (c("_pos") - c("_lo")) * c("_vhi"))
-    return ends.select(*keys, value.alias(name))
-
-
-HOT_GROUP_ROWS = 500_000
-
-
-def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str,
-                     max_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Exact percentile (linear interpolation) per group, safe for hot groups.
-
-    Values are counted per group first.  Groups with at most
-    ``max_group_rows`` values use Spark's exact ``percentile``, which keeps one
-    value map per group in one task; that memory is now bounded by the check.
-    Larger groups (a hot device or place) are ranked across tasks with
-    :func:`ranked_percentile`.  When no group is hot, which a one-row probe
-    decides, only the first path runs.  Group keys must be non-null.
-    """
-    narrow = rows.select(*keys, col)
-    sizes = narrow.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > max_group_rows).select(*keys)
-
-    def builtin(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(F.percentile(col, q).alias(name))
-
-    if hot.limit(1).count() == 0:
-        return builtin(narrow)
-    regular = join_dimension(narrow, hot, list(keys), "left_anti")
-    heavy = join_dimension(narrow, hot, list(keys), "left_semi")
-    return builtin(regular).unionByName(ranked_percentile(heavy, keys, col, q, name))
+    return slices.select(*keys).distinct().join(ends.select(*keys, value.alias(name)), list(keys), "left")
 
 
 def _power_columns(df: DataFrame) -> DataFrame:
@@ -225,9 +199,9 @@ def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
     maximum itself is the greatest hourly maximum of the device.  Everything
     is therefore computed from one aggregation of the readings, and the only
     join is between aggregated tables (one row per hour group and one per
-    device), never a window over a device's rows.  A hot device can fill one
-    hour with very many readings, so such hours get their percentile ranked
-    across tasks (:func:`exact_percentile`).
+    device), never a window over a device's rows.  The percentile is
+    ranked across tasks (:func:`exact_percentile`), as a hot device can fill one
+    hour with very many readings.
     """
     c = F.col
     rows = _power_columns(enriched).withColumns(
@@ -249,7 +223,8 @@ def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
         F.min("timestamp").alias("first_measurement_time"),
         F.max("timestamp").alias("last_measurement_time"),
     )
-    agg = regular.join(exact_percentile(rows, keys, "energy_kwh", 0.95, "consumption_95th_percentile"), keys)
+    agg = regular.join(
+        exact_percentile(rows, keys, "energy_kwh", 0.95, "consumption_95th_percentile"), keys, "left")
     device_max = agg.groupBy("device_id").agg(F.max("max_consumption").alias("_device_max_kwh"))
     agg = agg.join(device_max, "device_id")
     return agg.select(
@@ -278,8 +253,8 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
     """Daily regional mart per place, device type, part of day and
     season, computed from readings (not from hourly averages).
 
-    A regional group grows with the fleet, so groups above a row bound get
-    their 95th percentile ranked across tasks (:func:`exact_percentile`);
+    A regional group grows with the fleet, so its 95th percentile is ranked
+    across tasks (:func:`exact_percentile`);
     distinct devices, locations and device-hours come from a pre-aggregated
     member table.
     """
@@ -315,7 +290,7 @@ def regional_daily_summary(enriched: DataFrame, as_of) -> DataFrame:
         F.count_distinct("device_id", "hour_start").alias("_device_hours"),
     )
     pct = exact_percentile(rows, keys, "energy_kwh", 0.95, "daily_consumption_95th_percentile")
-    agg = regular.join(pct, keys).join(distinct, keys)
+    agg = regular.join(pct, keys, "left").join(distinct, keys)
     cv = F.try_divide(c("daily_consumption_stddev"), c("daily_avg_consumption"))
     return agg.select(
         *keys,

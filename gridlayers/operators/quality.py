@@ -199,6 +199,10 @@ class ColumnTests:
 RIVER_COLUMN_TESTS = ColumnTests(RIVER_NOT_NULL, RIVER_NOT_EMPTY, RIVER_RANGES,
                                  ("ges_name", "timestamp", "river_name"))
 
+MARKET_COLUMN_TESTS = ColumnTests(
+    ("timestamp", "trading_zone", "price_eur_mwh", "volume_mwh"), ("trading_zone",),
+    {"price_eur_mwh": (0.0, 10_000.0), "volume_mwh": (0.0, 100_000.0)})
+
 
 def column_test_failures(df: DataFrame, tests: ColumnTests) -> DataFrame:
     """One row per (offending row, failed test) with the row's columns.

@@ -201,6 +201,17 @@ def column_test_failures(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return wh.write(failures, "test_results", "dds_river_flow_clean_failures")
 
 
+def market_column_test_failures(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                warehouse: str | None = None) -> DataFrame:
+    """Column tests of the clean market table (severity warn): failing rows with
+    their tests are stored and returned; a failure never stops the job."""
+    ensure_utc(spark)
+    clean = dedup.dedup_market_data(read_table(spark, source_dir, "market_data"), as_of).select(
+        "timestamp", "trading_zone", "price_eur_mwh", "volume_mwh")
+    failures = quality.column_test_failures(clean, quality.MARKET_COLUMN_TESTS)
+    return Warehouse(spark, warehouse).write(failures, "test_results", "dds_market_data_clean_failures")
+
+
 def river_timestamp_format_check(spark: SparkSession, source_dir: str, fmt: str = "yyyy-MM-dd") -> DataFrame:
     """Format check of the time text of every parseable river-topic line."""
     ensure_utc(spark)

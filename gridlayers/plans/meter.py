@@ -359,7 +359,7 @@ def publish_dds(wh: Warehouse, ods: dict[str, DataFrame]) -> DataFrame:
     """Write the enriched reading layer, partitioned by month of reading."""
     dds = layers.enrich_readings(ods["readings"], ods["devices"], ods["locations"])
     return wh.write(dds, *DDS_TABLE, partition_by=["month_start"],
-                    cluster_by=["day_start"], sort_by=["device_id", "timestamp"])
+                    cluster_by=[], sort_by=["timestamp", "device_id"])
 
 
 DAILY_MART = ("cdm", "cdm_energy_consumption_daily")
@@ -412,15 +412,17 @@ def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_A
 
     # One row per calendar day of the batch: a bounded summary, applied as
     # literal partition filters so both scans prune to the touched months.
-    days = [r["day_start"] for r in batch_dds.select("day_start").distinct().collect()]
-    if not days:
+    # Days travel as text: timestamps would reach the driver in its own time zone.
+    found = batch_dds.select(F.date_format("day_start", "yyyy-MM-dd").alias("day")).distinct().collect()
+    if not found:
         return wh.read(*DAILY_MART).drop(MART_PARTITION)
-    months = sorted({dt.date(d.year, d.month, 1) for d in days})
-    dds = wh.read(*DDS_TABLE).where(F.col("month_start").isin(*months) & F.col("day_start").isin(*days))
+    days = [F.lit(r["day"]).cast("date") for r in found if r["day"]]
+    months = [F.lit(m).cast("date") for m in sorted({r["day"][:7] + "-01" for r in found if r["day"]})]
+    dds = wh.read(*DDS_TABLE).where(F.col("month_start").cast("date").isin(*months) & F.col("day_start").cast("date").isin(*days))
     recomputed = with_mart_partition(marts.daily_consumption(dds))
 
     mart = wh.read(*DAILY_MART)
-    kept = mart.where(F.col(MART_PARTITION).isin(*months) & ~F.col("date").isin(*days))
+    kept = mart.where(F.col(MART_PARTITION).isin(*months) & ~F.to_date("date").isin(*days))
     merged = recomputed.unionByName(kept.select(*recomputed.columns))
     staged = wh.write(merged, "staging", "cdm_energy_consumption_daily_refresh",
                       partition_by=[MART_PARTITION], cluster_by=[])

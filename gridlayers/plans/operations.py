@@ -236,7 +236,6 @@ def compact_table(spark: SparkSession, source_dir: str, partition: str | None =
     wh = Warehouse(spark, warehouse)
     river = read_table(spark, source_dir, "river_flow").withColumn(MONTH, partition_value("timestamp", "monthly"))
     stored = wh.write(river.repartition(32), *STORED_RIVER, partition_by=[MONTH])
-    maintenance.RunLedger.record(wh.path(*STORED_RIVER))
     out = maintenance.compact_table(wh, *STORED_RIVER, MONTH, ["timestamp", "ges_name"], partition)
     return out.select(*[c for c in stored.columns if c != MONTH])
 

@@ -389,7 +389,10 @@ def append_dq_results(wh: Warehouse, results: DataFrame) -> DataFrame:
 
 
 def publish_log(wh: Warehouse, landed_log: DataFrame) -> DataFrame:
-    """Replace the warehouse DQ log by the landed log (month partitions)."""
+    """Start the warehouse DQ log from the landed log (month partitions).  A log
+    that exists already stays as it is: outcomes are only ever appended."""
+    if wh.exists(*DQ_LOG):
+        return wh.read(*DQ_LOG).select(*LOG_COLUMNS)
     return wh.write(_with_log_partition(landed_log), *DQ_LOG, partition_by=[LOG_PARTITION],
                     cluster_by=[], sort_by=["test_date", "table_name"]).select(*LOG_COLUMNS)
 
@@ -512,8 +515,7 @@ def mart_publish_with_gate(spark: SparkSession, source_dir: str, env: str = "dev
     staged = wh.write(marts.daily_consumption(enriched_readings(spark, source_dir, as_of)), "staging", table)
     results = quality.run_dq_suite(staged, table, DAILY_MART_SUITE, as_of)
     results = wh.write(results, "staging", f"{table}_dq_results")
-    if not wh.exists(*DQ_LOG):
-        publish_log(wh, _log(spark, source_dir))
+    publish_log(wh, _log(spark, source_dir))
     append_dq_results(wh, results)
     gate = dq_log.dq_gate(results, env)
     passed = bool(gate.first()["gate_passed"])

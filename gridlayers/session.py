@@ -47,7 +47,9 @@ def create_session(
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; calendar columns assume it."""
+    """Pin the session time zone to UTC, which calendar columns assume, and let
+    feed objects repeat a field (the last one counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
@@ -65,11 +67,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Name a checkpoint folder for a session that has none (tests, local runs)."""
-    spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
+    spark.sparkContext.setCheckpointDir(path)
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -13,11 +13,18 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlayers.session import warehouse_root
 
 SCHEMA_FILE = "_schema.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(column: str) -> Column:
+    """A partition's value as its folder names it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
 
 
 class Warehouse:
@@ -41,14 +48,16 @@ class Warehouse:
         fs, p = self._fs_path(self.path(layer, name) + "/" + SCHEMA_FILE)
         return bool(fs.exists(p))
 
-    def _save_schema(self, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    def _save_schema(self, path: str, schema: T.StructType, partition_by: Sequence[str],
+                     dropped: Sequence[str] = ()) -> None:
         fs, p = self._fs_path(path + "/" + SCHEMA_FILE)
         out = fs.create(p, True)
-        payload = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        payload = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "dropped": sorted(dropped)})
         out.write(bytearray(payload.encode("utf-8")))
         out.close()
 
-    def _load_schema(self, path: str) -> tuple[T.StructType, list[str]] | None:
+    def _load_schema(self, path: str) -> tuple[T.StructType, list[str], list[str]] | None:
+        """Schema, partition columns and dropped partitions of a table."""
         fs, p = self._fs_path(path + "/" + SCHEMA_FILE)
         if not fs.exists(p):
             return None
@@ -63,7 +72,7 @@ class Warehouse:
             line = reader.readLine()
         reader.close()
         meta = json.loads("\n".join(lines))
-        return T.StructType.fromJson(meta["schema"]), list(meta.get("partition_by", []))
+        return T.StructType.fromJson(meta["schema"]), list(meta.get("partition_by", [])), list(meta.get("dropped", []))
 
     def schema(self, layer: str, name: str) -> T.StructType:
         found = self._load_schema(self.path(layer, name))
@@ -77,8 +86,10 @@ class Warehouse:
         found = self._load_schema(path)
         if found is None:
             return self.spark.read.parquet(path)
-        schema, _ = found
+        schema, partition_by, dropped = found
         df = self.spark.read.schema(schema).parquet(path)
+        if dropped:
+            df = df.where(~partition_name(partition_by[0]).isin(*dropped))
         return df.select(*[f"`{f.name}`" for f in schema.fields])
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -109,6 +120,18 @@ class Warehouse:
         return write_table(self.spark, df, path, mode, partition_by, sort_by, cluster_by,
                            dynamic, self)
 
+    def drop_partitions(self, layer: str, name: str, values: Sequence[str | None]) -> None:
+        """Take partitions out of a table, by its metadata.
+
+        Readers no longer see them, whichever process wrote them.  The files
+        stay for the storage lifecycle to remove; later writes to such a
+        partition replace them.
+        """
+        path = self.path(layer, name)
+        schema, partition_by, dropped = self._load_schema(path)
+        names = {NULL_PARTITION if v is None else str(v) for v in values}
+        self._save_schema(path, schema, partition_by, {*dropped, *names})
+
     def list_partition_values(self, layer: str, name: str, column: str) -> list[str]:
         fs, p = self._fs_path(self.path(layer, name))
         if not fs.exists(p):
@@ -119,7 +142,8 @@ class Warehouse:
             n = status.getPath().getName()
             if status.isDirectory() and n.startswith(prefix):
                 out.append(n[len(prefix):])
-        return sorted(out)
+        found = self._load_schema(self.path(layer, name))
+        return sorted(set(out) - set(found[2] if found else ()))
 
     def data_files(self, layer: str, name: str) -> list[tuple[str, int]]:
         """(path, size) of every Parquet file of a table."""
@@ -165,11 +189,22 @@ def write_table(
             out = out.repartitionByRange(*list(partition_by), *list(sort_by))
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*list(partition_by), *list(sort_by))
+    found = wh._load_schema(path) if mode == "append" or dynamic else None
+    dropped = set(found[2]) if found and partition_by else set()
+    if dropped:
+        back = {r[0] for r in df.select(partition_name(partition_by[0])).distinct().collect()} & dropped
+        dropped -= back
+        if back and mode == "append":
+            # Old files of a dropped partition must not return with new rows.
+            again = partition_name(partition_by[0]).isin(*back)
+            out.where(again).write.mode("overwrite").option("compression", "zstd").partitionBy(*partition_by).option(
+                "partitionOverwriteMode", "dynamic").parquet(path)
+            out = out.where(~again)
     writer = out.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    wh._save_schema(path, schema, partition_by)
+    wh._save_schema(path, schema, partition_by, dropped)
     return wh.read_path(path)

@@ -85,3 +85,11 @@ def test_statistics_trends_and_weighted(spark):
         50.0, 0.0, 2, "critical")
     w = dq_log.weighted_dq_score(_log(spark, rows)).first()
     assert w["completeness_rate"] == 0.5 and w["weighted_score"] == pytest.approx(0.4 * 0.5 + 0.4 + 0.2)
+
+
+def test_log_is_only_appended_to(spark, warehouse, sf_small):
+    from gridlayers.plans import quality
+
+    first = quality.dq_results_append(spark, sf_small).count()
+    added = len(quality.READINGS_SUITE)
+    assert quality.dq_results_append(spark, sf_small).count() == first + added

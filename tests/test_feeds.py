@@ -100,3 +100,28 @@ def test_catalog_csv_round_trip(spark, tmp_path):
     assert back[1]["location_name"] == "Кленово, север" and back[1]["address"] == 'ул. "Лесная", 5'
     assert back[2]["address"] == "  " and back[2]["postal_code"] in ("", None)
     assert back[1]["postal_code"] is None and back[2]["is_active"] == 0
+
+
+def test_a_line_is_one_whole_object(spark):
+    from gridlayers.session import ensure_utc
+
+    ensure_utc(spark)
+    # Lines made up for this test; some are broken on purpose.
+    lines = ['{"timestamp":"2024-01-01 00:00:00"}', '{"timestamp":"2024-01-01 00:00:00"} more',
+             '{"timestamp":"2024-01-01 00:00:00"}{"a":1}', '{"timestamp":"2024-01-01 00:00:00"},{"a":1}',
+             '{"timestamp":"2024-01-01 00:00:00"}] x', '{"timestamp":"2024-01-01 00:00:00"}} x',
+             '{"timestamp":"2023-01-01 00:00:00","timestamp":"2024-01-01 00:00:00"}']
+    messages = spark.createDataFrame([("t", 0, k, x) for k, x in enumerate(lines)], "topic string, partition int, offset long, value string")
+    rows, rejects = decode_json_rows(messages, {"timestamp": "timestamp"})
+    assert rows.count() == 2 and rows.distinct().count() == 1
+    assert sorted((r["offset"], r["reason"]) for r in rejects.collect()) == [(k, "malformed") for k in range(1, 6)]
+
+
+def test_market_column_tests(spark):
+    from gridlayers.operators import quality
+
+    rows = [(dt.datetime(2024, 1, 1), "A", 5.0, 7.0), (None, " ", -1.0, None), (dt.datetime(2024, 1, 2), None, float("nan"), 100001.0)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, trading_zone string, price_eur_mwh double, volume_mwh double")
+    got = sorted(r["failed_test"] for r in quality.column_test_failures(df, quality.MARKET_COLUMN_TESTS).collect())
+    assert got == ["not_empty_trading_zone", "not_null_timestamp", "not_null_trading_zone", "not_null_volume_mwh",
+                   "range_price_eur_mwh", "range_price_eur_mwh", "range_volume_mwh"]

@@ -40,7 +40,7 @@ def test_delete_rewrites_only_affected_partitions(spark, tmp_path):
     out = maintenance.delete_where(wh, "w", "market", "price_eur_mwh < 0", "m")
     assert_same_rows(out.drop("m").collect(), [r for r in MARKET if not (r[2] is not None and r[2] < 0)])
     assert _files(wh, "2024-02") == before_feb and _files(wh, "2024-03") == before_mar
-    assert not any("__HIVE_DEFAULT_PARTITION__" in p for p, _ in wh.data_files("w", "market"))
+    assert "__HIVE_DEFAULT_PARTITION__" not in wh.list_partition_values("w", "market", "m")
 
 
 def test_update_swaps_values_and_moves_rows(spark, tmp_path):
@@ -68,7 +68,6 @@ def test_compaction_keeps_rows_and_sorts(spark, tmp_path):
     rows = [(D(2024, 1, 1 + i % 28, i % 24), f"r{i % 3}", f"g{i % 5}", float(i), 1.0, 2.0) for i in range(300)]
     df = spark.createDataFrame(rows, SCHEMAS["river_flow"]).withColumn("m", partition_value("timestamp"))
     wh.write(df.repartition(12), "w", "river", partition_by=["m"])
-    maintenance.RunLedger.record(wh.path("w", "river"))
     before = len(wh.data_files("w", "river"))
     out = maintenance.compact_table(wh, "w", "river", "m", ["timestamp", "ges_name"])
     assert_same_rows(out.drop("m").collect(), rows)
@@ -79,11 +78,38 @@ def test_compaction_keeps_rows_and_sorts(spark, tmp_path):
         assert stamps == sorted(stamps)
 
 
-def test_deletion_refused_outside_this_run(spark, tmp_path):
+def test_upkeep_of_a_table_that_another_run_wrote(spark, tmp_path):
+    folder = os.path.join(str(tmp_path), "w", "old")
+    rows = [(1, "2020-01"), (2, "2020-01"), (3, "2023-12"), (4, None)]
+    Warehouse(spark, str(tmp_path)).write(spark.createDataFrame(rows, "v int, m string"), "w", "old", partition_by=["m"])
     wh = Warehouse(spark, str(tmp_path))
-    spark.range(3).write.parquet(os.path.join(str(tmp_path), "w", "foreign", "m=2020-01"))
-    with pytest.raises(maintenance.RefusedDeletion):
-        maintenance.apply_retention(wh, "w", "foreign", "m", days_to_keep=1, as_of="2024-01-01 00:00:00")
+    values = lambda df: sorted(r["v"] for r in df.collect())
+    assert values(maintenance.delete_where(wh, "w", "old", "v = 3", "m")) == [1, 2, 4]
+    assert os.path.isdir(os.path.join(folder, "m=2023-12"))  # its files are left to the storage
+    assert values(maintenance.apply_retention(wh, "w", "old", "m", days_to_keep=1, as_of="2024-01-01 00:00:00")) == [4]
+    assert wh.list_partition_values("w", "old", "m") == ["__HIVE_DEFAULT_PARTITION__"]
+    again = spark.createDataFrame([(5, "2020-01"), (6, "2024-01")], "v int, m string")
+    assert values(wh.write(again, "w", "old", mode="append", partition_by=["m"])) == [4, 5, 6]
+
+
+def test_updated_rows_leave_an_emptied_partition(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write(spark.createDataFrame([(1, "a"), (2, "b")], "v int, m string"), "w", "t", partition_by=["m"])
+    out = maintenance.update_where(wh, "w", "t", {"v": "v + 10"}, "v = 1", "m", F.when(F.col("v") > 10, "b").otherwise(F.col("m")))
+    assert sorted(tuple(r) for r in out.collect()) == [(2, "b"), (11, "b")]
+
+
+def test_replaced_partitions_take_all_source_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write(spark.createDataFrame([(15, "a"), (1, "b")], "k int, m string"), "w", "t", partition_by=["m"])
+    source = spark.createDataFrame([(10, "a"), (20, "a"), (30, "a"), (2, "b")], "k int, m string")
+    out = maintenance.replace_partitions(wh, "w", "t", source, "m", merge_key="k")
+    assert sorted(r["k"] for r in out.collect()) == [1, 10, 20, 30]
+
+
+def test_fingerprint_sees_a_null_change_places(spark):
+    one, two = (spark.createDataFrame([r], "a int, b int") for r in ((None, 5), (5, None)))
+    assert maintenance.table_fingerprint(one).first() != maintenance.table_fingerprint(two).first()
 
 
 def test_backup_compare_restore(spark, tmp_path):

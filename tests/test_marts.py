@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridlayers.functions import round_half_even
@@ -124,14 +125,14 @@ def test_daily_counts_spine_includes_empty_days(spark):
     assert out == {dt.date(2024, 1, 1): 0, dt.date(2024, 1, 2): 2, dt.date(2024, 1, 3): 0}
 
 
-def test_ranked_percentile_matches_numpy_across_many_tasks(spark):
+def test_exact_percentile_matches_numpy_across_many_tasks(spark):
     rng = np.random.default_rng(11)
     groups = {"a": rng.uniform(0, 100, 1500), "b": rng.integers(0, 5, 40).astype(float), "c": np.array([7.0]),
               "d": np.array([1.0, 2.0])}
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(16)
     for q in (0.95, 0.5, 0.0, 1.0):
-        got = {r["g"]: r["p"] for r in marts.ranked_percentile(df, ["g"], "v", q, "p").collect()}
+        got = {r["g"]: r["p"] for r in marts.exact_percentile(df, ["g"], "v", q, "p").collect()}
         builtin = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", q).alias("p")).collect()}
         for g, vs in groups.items():
             assert math.isclose(got[g], float(np.percentile(vs, q * 100)), rel_tol=1e-12, abs_tol=1e-12)
@@ -143,6 +144,15 @@ def test_exact_percentile_splits_hot_groups(spark):
     hot = [("hot", float(v)) for v in rng.uniform(0, 10, 300)]
     cold = [(f"g{i}", float(v)) for i in range(20) for v in rng.uniform(0, 10, 5)]
     df = spark.createDataFrame(hot + cold + [("nulls", None)], "g string, v double").repartition(6)
-    got = {r["g"]: r["p"] for r in marts.exact_percentile(df, ["g"], "v", 0.95, "p", max_group_rows=50).collect()}
+    got = {r["g"]: r["p"] for r in marts.exact_percentile(df, ["g"], "v", 0.95, "p").collect()}
     want = {r["g"]: r["p"] for r in df.groupBy("g").agg(F.percentile("v", 0.95).alias("p")).collect()}
     assert got == want
+
+
+def test_exact_percentile_without_exchange_reuse(spark):
+    df = spark.range(2000).select(F.lit("a").alias("g"), (F.col("id") * 0.5).alias("v")).repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert marts.exact_percentile(df, ["g"], "v", 0.95, "p").first()["p"] == pytest.approx(1999 * 0.95 / 2)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
