@@ -28,7 +28,7 @@ from gridlayers.llm.storage import corpus_table
 #: Encoded words that a task remembers, twice: the newer and the older ones.
 REMEMBERED = 150_000
 #: Characters of text whose new words are encoded together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 #: White space for str.split that is no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -216,10 +216,11 @@ def _encoded(df: DataFrame, tokenizer: str, made: str, make) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(shared.value)
         for batch in batches:
-            rows = [make(*x) for x in bpe.encode([t or "" for t in batch.pop("_text")])]
-            for k, name in enumerate(names):
-                batch[name] = [r[k] for r in rows]
-            yield batch
+            texts = batch.pop("_text").fillna("")
+            # Results leave in parts, as ids take more room than their text.
+            for _, part in batch.groupby((texts.str.len().cumsum() // TOGETHER).to_numpy(), sort=False):
+                rows = [make(*x) for x in bpe.encode(texts.loc[part.index].tolist())]
+                yield part.assign(**{name: [r[k] for r in rows] for k, name in enumerate(names)})
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != "_text"]
     return df.mapInPandas(run, ", ".join([*kept, made]))
