@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlayers.session import ensure_checkpoint_dir
 from gridlayers.functions.columns import (
     as_of_date,
     as_of_ts,
@@ -154,6 +155,7 @@ def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> Da
     and a group of nulls gets null; group keys must be non-null.
     """
     c = F.col
+    ensure_checkpoint_dir(rows.sparkSession)
     vals = rows.select(*keys, c(col).alias("_v"))
     # Both branches below must see the same slices, so these are stored.
     ordered = vals.repartitionByRange(*[c(k) for k in keys], c("_v").asc_nulls_last()).withColumn(

@@ -70,6 +70,15 @@ def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
     spark.sparkContext.setCheckpointDir(path)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints.  Where the session names none, one
+    below its SQL warehouse, which executors share as well, is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        set_checkpoint_dir(spark, named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse tables.
 
