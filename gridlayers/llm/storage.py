@@ -12,14 +12,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlayers.session import checkpoint_root
+from gridlayers.session import ensure_checkpoint_dir
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path below the cluster's shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/corpus-{name}-{uuid.uuid4().hex}"
 
 
