@@ -6,13 +6,15 @@ is first split by content: every string of ``length`` bytes belongs to the
 anchor with the least hash in it.  Equal strings have equal anchors, so each
 anchor's strings can be compared on their own.  There a suffix array puts equal
 strings side by side in text order, and its longest-previous-factor array says
-which of them occurred before.
+which of them occurred before.  Anchors with too many different surroundings for
+one task are replaced by longer ones.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ LENGTH = 400
 #: Bytes that an anchor's hash covers.
 ANCHOR = 64
 TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 20, 2_000
+#: Parts into which each segment of a crowded anchor is cut at a time.
+PARTS = 8
 
 
 def anchors_of(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -125,6 +129,12 @@ def _batches(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, at
 
 
+def _name(piece: bytes, back: int) -> bytes:
+    """Names the strings in ``piece``, the first of which has its anchor
+    ``back`` bytes after its start."""
+    return hashlib.blake2b(piece, digest_size=16, salt=back.to_bytes(4, "big")).digest()
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
     """Bytes of each document covered by repeated strings: (id, hash, spans).
 
@@ -133,7 +143,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     occurred before, by id and place; else any other occurrence counts.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-    place = f"id {id_type}, hash long, start int, strings int"
+    columns = f"anchor long, segment binary, id {id_type}, hash long, start int, strings int, back int"
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,89 +152,99 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
                 data, ends = b"".join(texts[a:b]), np.cumsum([len(t) for t in texts[a:b]])
                 anchor, at, first, count = anchors_of(data, ends, length)
                 text = np.searchsorted(ends, first, "right")
-                names = [hashlib.blake2b(data[i:i + n + length - 1], digest_size=16, salt=(p - i).to_bytes(4, "big")).digest()
-                         for i, n, p in zip(first.tolist(), count.tolist(), at.tolist())]
-                begin = np.r_[0, ends][text]
+                names = [_name(data[i:i + n + length - 1], p - i) for i, n, p in zip(first.tolist(), count.tolist(), at.tolist())]
                 rows = batch.iloc[a:b].iloc[text]
-                yield pd.DataFrame({"anchor": anchor, "segment": names, "id": rows["id"].to_numpy(), "hash": rows["hash"].to_numpy(),
-                                    "start": first - begin, "strings": count})
-
-    segments = staged(docs.mapInPandas(find, "anchor long, segment binary, " + place), "segments")
-    where = F.struct("id", "hash", "start", "strings")
-    kinds = segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first"))
-    kinds = staged(kinds, "kinds")
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-    kinds = staged(kinds.join(shared.drop("total"), "anchor"), "shared-kinds")
-
-    matched = _compared(docs, kinds.where("kinds > 1"), length, keep_first)
-    again = kinds.where("n > 1").select("anchor", "segment", "first")
-    again = segments.join(again, ["anchor", "segment"])
-    if keep_first:
-        again = again.where(~where.eqNullSafe(F.col("first")))
-    again = again.select("id", "hash", F.col("start").alias("from"), (F.col("start") + F.col("strings") + length - 1).alias("to"))
-    return matched.unionByName(again).groupBy("id", "hash").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+                yield pd.DataFrame({
+                    "anchor": anchor, "segment": names, "id": rows["id"].to_numpy(), "hash": rows["hash"].to_numpy(),
+                    "start": first - np.r_[0, ends][text], "strings": count, "back": at - first})
+
+    segments = staged(docs.mapInPandas(find, columns), "segments")
+    where = F.struct("id", "hash", "start", "strings", "back")
+    found, width = [], length - min(ANCHOR, length) + 1
+    while True:
+        kinds = staged(segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")), "kinds")
+        shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+        kinds = staged(kinds.join(shared.drop("total"), "anchor"), "shared-kinds")
+        again = segments.join(kinds.where("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
+        if keep_first:
+            again = again.where(~where.eqNullSafe(F.col("first")))
+        found.append(again.select("id", "hash", F.col("start").alias("from"), (F.col("start") + F.col("strings") + length - 1).alias("to")))
+        found.append(_compared(docs, kinds.where(F.col("kinds").between(2, SEGMENTS_TOGETHER)), length, keep_first))
+        crowded = kinds.where(F.col("kinds") > SEGMENTS_TOGETHER)
+        if crowded.isEmpty():
+            break
+        width = -(-width // PARTS)
+        segments = staged(_divided(docs, crowded, length, width, columns), "parts")
+    spans = reduce(DataFrame.unionByName, found)
+    return spans.groupBy("id", "hash").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+
+
+def _with_kinds(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Documents with the segments that are the first of their kind, ``wanted``."""
+    wanted = kinds.select(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"),
+                          F.struct("anchor", "segment", "first.start", "first.strings", "first.back").alias("s"))
+    wanted = wanted.groupBy("_id", "_hash").agg(F.collect_list("s").alias("wanted"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("hash").eqNullSafe(F.col("_hash"))
+    return docs.join(wanted, same).select("id", "hash", "text", "wanted")
+
+
+def _divided(docs: DataFrame, kinds: DataFrame, length: int, width: int, columns: str) -> DataFrame:
+    """Segments of crowded anchors, cut into parts that have new, rarer anchors.
+
+    A part holds the strings whose anchor lies in the same ``width`` places.
+    All of them contain the same ``length - width + 1`` bytes, the part's new
+    anchor; at a width of 1 that is the string itself.  So a line that many
+    documents share stops to join them once it is shorter than the new anchor.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for i, h, text, segments in batch.itertuples(index=False):
+                data = text.encode("utf-8", "replace")
+                for s in segments:
+                    at, far = s["start"] + s["back"], s["back"]
+                    near = far - s["strings"] + 1
+                    for k in range(near // width, far // width + 1):
+                        back = min(far, k * width + width - 1)
+                        strings = back - max(near, k * width) + 1
+                        core = data[at - k * width:at - k * width + length - width + 1]
+                        anchor = int.from_bytes(_name(core, k)[:8], "big", signed=True)
+                        start = at - back
+                        rows.append((anchor, _name(data[start:start + strings + length - 1], back), i, h, start, strings, back))
+            yield pd.DataFrame(rows, columns=["anchor", "segment", "id", "hash", "start", "strings", "back"])
+
+    # Rows with the same id and text give the same parts.
+    return _with_kinds(docs, kinds).mapInPandas(cut, columns).distinct()
 
 
 def _compared(docs: DataFrame, kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Repeated strings between different segments of the same anchor, at the
     first place of each segment: (id, hash, from, to)."""
     id_type = docs.schema["id"].dataType.simpleString()
-    # Few anchors have more segments than one task compares.  Theirs are
-    # compared in blocks first and then by one string of each kind and block.
-    blocks = F.ceil(F.col("kinds") / SEGMENTS_TOGETHER)
-    group = F.when(blocks > 1, F.xxhash64("anchor", F.pmod(F.xxhash64("segment"), blocks)))
     groups = kinds.count() // SEGMENTS_TOGETHER + 1
-    wanted = kinds.select(
-        F.col("first.id").alias("id"), F.col("first.hash").alias("hash"),
-        F.struct("anchor", "segment", "first.start", "first.strings", (blocks > 1).alias("open"),
-                 F.coalesce(group, F.pmod("anchor", F.lit(groups))).alias("group")).alias("s"))
-    wanted = wanted.groupBy("id", "hash").agg(F.collect_list("s").alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for i, h, text, asked in batch[["id", "hash", "text", "wanted"]].itertuples(index=False):
+            for i, h, text, segments in batch.itertuples(index=False):
                 data = text.encode("utf-8", "replace")
-                rows += [(s["group"], s["open"], s["anchor"], s["segment"], i, h, s["start"], s["strings"],
-                          data[s["start"]:s["start"] + s["strings"] + length - 1]) for s in asked]
-            yield pd.DataFrame(rows, columns=["group", "open", "anchor", "segment", "id", "hash", "start", "strings", "data"])
+                rows += [(s["anchor"] % groups, s["anchor"], s["segment"], i, h, s["start"], s["strings"],
+                          data[s["start"]:s["start"] + s["strings"] + length - 1]) for s in segments]
+            yield pd.DataFrame(rows, columns=["group", "anchor", "segment", "id", "hash", "start", "strings", "data"])
 
-    texts = docs.join(wanted.withColumnRenamed("id", "_id").withColumnRenamed("hash", "_hash"),
-                      F.col("id").eqNullSafe(F.col("_id")) & F.col("hash").eqNullSafe(F.col("_hash")))
-    place = f"id {id_type}, hash long, start int, strings int"
-    pieces = texts.select("id", "hash", "text", "wanted").mapInPandas(
-        cut, f"group long, open boolean, anchor long, segment binary, {place}, data binary")
+    pieces = _with_kinds(docs, kinds).mapInPandas(
+        cut, f"group long, anchor long, segment binary, id {id_type}, hash long, start int, strings int, data binary")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "segment"]).sort_values(["id", "hash", "start"], ignore_index=True)
         text, inside, before, after = repeated_strings(rows["data"].tolist(), rows["strings"].to_numpy(), length)
-        hit = before if keep_first else before | after
-        first, last = runs(hit, text)
+        first, last = runs(before if keep_first else before | after, text)
         at = rows.iloc[text[first]]
-        done = pd.DataFrame({
+        return pd.DataFrame({
             "id": at["id"].to_numpy(), "hash": at["hash"].to_numpy(), "from": at["start"].to_numpy() + inside[first],
-            "to": at["start"].to_numpy() + inside[last] + length, "string": None})
-        left = np.flatnonzero(rows["open"].to_numpy(bool)[text] & ~before)
-        if not len(left):
-            return done
-        data, at = rows["data"].tolist(), rows.iloc[text[left]]
-        start = at["start"].to_numpy() + inside[left]
-        names = [hashlib.blake2b(data[t][i:i + length], digest_size=16).digest()
-                 for t, i in zip(text[left].tolist(), inside[left].tolist())]
-        return pd.concat([done, pd.DataFrame({"id": at["id"].to_numpy(), "hash": at["hash"].to_numpy(), "from": start,
-                                              "to": start + length, "string": names})])
-
-    found = staged(pieces.groupBy("group").applyInPandas(
-        compare, f"id {id_type}, hash long, from int, to int, string binary"), "compared")
-    # Strings that were the first of their kind in a block: equal ones of other
-    # blocks meet here, one a block at most.
-    across = found.where("string is not null")
-    kinds = across.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "hash", "from")).alias("least")).where("n > 1")
-    across = across.join(kinds, "string")
-    if keep_first:
-        across = across.where(~F.struct("id", "hash", "from").eqNullSafe(F.col("least")))
-    columns = ["id", "hash", "from", "to"]
-    return found.where("string is null").select(*columns).unionByName(across.select(*columns))
+            "to": at["start"].to_numpy() + inside[last] + length})
+
+    return staged(pieces.groupBy("group").applyInPandas(compare, f"id {id_type}, hash long, from int, to int"), "compared")
 
 
 def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool) -> DataFrame:
