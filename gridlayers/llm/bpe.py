@@ -27,8 +27,9 @@ from gridlayers.llm.storage import corpus_table
 
 #: Encoded words that a task remembers, twice: the newer and the older ones.
 REMEMBERED = 150_000
-#: Characters of text whose new words are encoded together.
-TOGETHER = 4_000_000
+#: Characters of text whose new words are looked up together, and how many of
+#: those words are encoded at a time.
+TOGETHER, WORDS_TOGETHER = 4_000_000, 50_000
 #: White space for str.split that is no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -159,6 +160,10 @@ class WordBpe:
                 own = [known[w] for w in part]
                 self.recent[chunk] = (" ".join([x[0] for x in own]), " ".join([x[1] for x in own]))
 
+    def forget(self) -> None:
+        """Free the remembered words; Spark keeps this process for later stages."""
+        self.recent, self.older = {}, {}
+
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by a space, as for a vocabulary without a decoder."""
         return " ".join([self.tokens[i] for i in ids])
@@ -194,8 +199,9 @@ class WordBpe:
             missing = set().union(*chunked).difference(self.recent)
             known = missing & self.older.keys()
             self.recent.update((c, self.older[c]) for c in known)
-            if missing := list(missing - known):
-                self.learn(missing)
+            missing = list(missing - known)
+            for k in range(0, len(missing), WORDS_TOGETHER):
+                self.learn(missing[k:k + WORDS_TOGETHER])
             gc.enable()
             for chunks in chunked:
                 found = [x for x in map(self.recent.__getitem__, chunks) if x[0]]
@@ -221,6 +227,7 @@ def _encoded(df: DataFrame, tokenizer: str, made: str, make) -> DataFrame:
             for _, part in batch.groupby((texts.str.len().cumsum() // TOGETHER).to_numpy(), sort=False):
                 rows = [make(*x) for x in bpe.encode(texts.loc[part.index].tolist())]
                 yield part.assign(**{name: [r[k] for r in rows] for k, name in enumerate(names)})
+        bpe.forget()
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != "_text"]
     return df.mapInPandas(run, ", ".join([*kept, made]))

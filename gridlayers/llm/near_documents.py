@@ -33,7 +33,7 @@ VALUES = BANDS * BAND_VALUES
 #: Values compared before each check, and the accepted chance to drop a pair
 #: that is similar enough.
 BATCH, MISS = 21, 1e-4
-TEXT_TOGETHER, BUCKET_TOGETHER = 1 << 20, 2_048
+TEXT_TOGETHER, BUCKET_TOGETHER = 1 << 18, 2_048
 
 ODD = np.random.default_rng(11).integers(1, 1 << 63, 2 * VALUES + WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

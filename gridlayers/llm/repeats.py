@@ -27,7 +27,7 @@ from gridlayers.llm.storage import corpus_table, staged
 LENGTH = 400
 #: Bytes that an anchor's hash covers.
 ANCHOR = 64
-TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 20, 2_000
+TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 18, 2_000
 #: Parts into which each segment of a crowded anchor is cut at a time.
 PARTS = 8
 
