@@ -130,7 +130,12 @@ def merge_river_batch(wh: Warehouse, batch: DataFrame, as_of=DEFAULT_AS_OF) -> D
     Returns the clean table after the merge.
     """
     stored = wh.read(*CLEAN_RIVER)
-    fresh = dedup.merge_new_keys(stored, batch, dedup.RIVER_KEYS, dedup.RIVER_PAYLOAD)
+    # The time is part of the key, so only the batch's months can hold its keys.
+    touched = batch.where(F.col("timestamp").isNotNull()).select(F.date_format("timestamp", "yyyy-MM").alias("month"))
+    touched = [r["month"] for r in touched.distinct().collect()]
+    if not touched:
+        return stored.drop("month")
+    fresh = dedup.merge_new_keys(stored.where(F.col("month").isin(*touched)), batch, dedup.RIVER_KEYS, dedup.RIVER_PAYLOAD)
     fresh = fresh.select(*dedup.RIVER_KEYS, *dedup.RIVER_PAYLOAD, as_of_ts(as_of).alias("inserted_at"),
                          F.lit(dedup.CLEAN_SOURCE).alias("source"), F.date_format("timestamp", "yyyy-MM").alias("month"))
     fresh = wh.write(fresh, "staging", "dds_river_flow_clean__new")
