@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlayers.functions.columns import (
@@ -45,6 +47,26 @@ def stamp_raw(df: DataFrame, as_of, source: str = "raw_data") -> DataFrame:
     return df.withColumns({"inserted_at": as_of_ts(as_of), "source": F.lit(source)})
 
 
+def reading_rules() -> dict[str, Column]:
+    """What a validated reading must satisfy, by the column that is checked.
+
+    A null outcome breaks the rule, as a null or NaN measure does.
+    """
+    c = F.col
+    within = lambda name, bounds: not_nan(c(name)) & c(name).between(*bounds)
+    return {
+        "device_id": c("device_id").isNotNull(),
+        "location_id": c("location_id").isNotNull(),
+        "timestamp": c("timestamp").isNotNull(),
+        "energy_kwh": not_nan(c("energy_kwh")) & (c("energy_kwh") > 0),
+        "voltage": within("voltage", VOLTAGE_RANGE),
+        "current_amp": not_nan(c("current_amp")) & (c("current_amp") > 0),
+        "power_factor": within("power_factor", POWER_FACTOR_RANGE),
+        "temperature": within("temperature", TEMPERATURE_RANGE),
+        "humidity": within("humidity", HUMIDITY_RANGE),
+    }
+
+
 def clean_readings(df: DataFrame) -> DataFrame:
     """Validated readings.
 
@@ -54,17 +76,7 @@ def clean_readings(df: DataFrame) -> DataFrame:
     temperature and humidity bands.
     """
     c = F.col
-    valid = (
-        c("device_id").isNotNull()
-        & c("location_id").isNotNull()
-        & c("timestamp").isNotNull()
-        & not_nan(c("energy_kwh")) & (c("energy_kwh") > 0)
-        & not_nan(c("voltage")) & c("voltage").between(*VOLTAGE_RANGE)
-        & not_nan(c("current_amp")) & (c("current_amp") > 0)
-        & not_nan(c("power_factor")) & c("power_factor").between(*POWER_FACTOR_RANGE)
-        & not_nan(c("temperature")) & c("temperature").between(*TEMPERATURE_RANGE)
-        & not_nan(c("humidity")) & c("humidity").between(*HUMIDITY_RANGE)
-    )
+    valid = reduce(Column.__and__, reading_rules().values())
     return df.where(valid).withColumns(
         {
             "calculated_power_w": c("energy_kwh") * c("voltage") * c("current_amp") * c("power_factor"),

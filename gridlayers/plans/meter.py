@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlayers.operators import layers, marts
 from gridlayers.operators.filters import add_time_bucket, filter_recent
+from gridlayers.operators.reading_losses import reading_gaps, rejected_readings
 from gridlayers.session import DEFAULT_AS_OF, ensure_utc
 from gridlayers.sources.tables import READINGS_COLUMNS, read_table
 from gridlayers.sources.warehouse import Warehouse
@@ -581,20 +582,39 @@ def readings_partitioned_write(spark: SparkSession, source_dir: str, grain: str
                              ts_col="timestamp", grain=grain, sort_by=[sort_by], shard_by=[shard_by])
 
 
-def recent_readings_filter(spark: SparkSession, source_dir: str, days_back: int = 30,
-                           as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
-    """Readings of the last ``days_back`` days, read from the month-partitioned
-    copy so that whole months outside the window are never opened."""
+def recent_readings_filter(spark: SparkSession, source_dir: str, days_back: int = 30, as_of=DEFAULT_AS_OF,
+                           monthly_copy: tuple[str, str] | None = None, warehouse: str | None = None) -> DataFrame:
+    """Readings of the last ``days_back`` days.
+
+    The bound reaches the scan of the landed table.  With ``monthly_copy``, the
+    layer and name of a copy that :func:`readings_partitioned_write` stored by
+    month, whole months outside the window are never opened.
+    """
     ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    stored = write_partitioned(read_table(spark, source_dir, "energy_consumption_raw"),
-                               wh.path("raw", "energy_consumption_monthly"), ts_col="timestamp",
-                               grain="monthly", sort_by=["timestamp"], shard_by=["device_id"])
-    kept = filter_recent(stored, "timestamp", days_back, as_of, partition_col="partition_value",
-                         partition_format="yyyy-MM")
+    if monthly_copy is None:
+        return filter_recent(read_table(spark, source_dir, "energy_consumption_raw"), "timestamp", days_back, as_of)
+    kept = filter_recent(Warehouse(spark, warehouse).read(*monthly_copy), "timestamp", days_back, as_of,
+                         partition_col="partition_value", partition_format="yyyy-MM")
     return kept.select(*READINGS_COLUMNS)
 
 
+def meter_reading_gaps(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, max_gap_hours: float = 24) -> DataFrame:
+    """Outages per meter, those that are silent at ``as_of`` included."""
+    ensure_utc(spark)
+    return reading_gaps(read_table(spark, source_dir, "energy_consumption_raw"), as_of, max_gap_hours)
+
+
+def rejected_readings_quarantine(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                 warehouse: str | None = None) -> DataFrame:
+    """Store every landed reading that never reaches the enriched layer, with
+    the layer that drops it and all reasons; returns the stored table."""
+    ensure_utc(spark)
+    landed = {kind: read_table(spark, source_dir, name) for kind, name in LANDED.items()}
+    rejected = rejected_readings(landed["readings"], layers.clean_devices(landed["devices"], as_of),
+                                 layers.clean_locations(landed["locations"]))
+    return Warehouse(spark, warehouse).write(rejected, "quarantine", "rejected_readings")
+
+
 def readings_time_bucket(spark: SparkSession, source_dir: str,
                          intervals=("1 HOUR", "1 DAY", "1 MONTH", "15 MINUTE")) -> DataFrame:
     """Readings with an hour, day or month bucket, once per requested interval."""

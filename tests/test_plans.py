@@ -49,13 +49,22 @@ def test_single_column_check_reads_one_column(spark, sf_small):
 
 
 def test_recent_filter_prunes_month_partitions(spark, sf_small, warehouse, long_plans):
-    df = meter.recent_readings_filter(spark, sf_small)
+    meter.readings_partitioned_write(spark, sf_small)
+    df = meter.recent_readings_filter(spark, sf_small, monthly_copy=("raw", "energy_consumption_partitioned"))
+    found = df.count()
+    assert 0 < found == meter.recent_readings_filter(spark, sf_small).count()
     df.collect()
     text = plan_text(df)
     assert re.search(r"PartitionFilters: \[isnotnull\(partition_value#\d+\), \(partition_value#\d+ >= 2024-09\)\]",
                      text)
 
 
+def test_recent_filter_reaches_the_scan(spark, sf_small, long_plans):
+    df = meter.recent_readings_filter(spark, sf_small)
+    df.collect()
+    assert "GreaterThanOrEqual(timestamp,2024-09-01" in plan_text(df)
+
+
 def test_dedup_has_one_shuffle_with_partial_aggregation(spark, sf_small):
     df = dedup.dedup_river_flow(read_table(spark, sf_small, "river_flow"), "2024-10-01 00:00:00")
     df.collect()
