@@ -3,8 +3,9 @@
 The mix is a schedule of slots, each filled with an equal number of words from
 one source.  Golden-ratio points, which spread evenly over any range of slots,
 pick the slots' sources through the cumulative weights, so every stretch of the
-mix has nearly the target shares.  The n-th slot of a source takes the n-th
-block of its shuffled documents and starts over when they run out.
+mix has nearly the target shares.  Slots that a source still lacks after the last
+point follow at the end.  The n-th slot of a source takes the n-th block of its
+shuffled documents and starts over when they run out.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def _draws(sources: DataFrame, block: int) -> DataFrame:
         .withColumn("quota", F.expr("goal div source_size") * F.col("blocks") + F.ceil(F.col("rest") / block))
         .withColumn("low", F.coalesce(F.sum("quota").over(whole), F.lit(0)))
     )
-    total, n = sources.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count(F.lit(1))).first()
+    total, n, last = sources.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count(F.lit(1)), F.max("source_no")).first()
     if not total:
         return spark.createDataFrame([], "source_no long, block long, words long, slot long")
     # Points meet the sources' ranges by cells, each with a few sources.
@@ -79,22 +80,33 @@ def _draws(sources: DataFrame, block: int) -> DataFrame:
     cell = lambda x: F.floor(x * F.lit(cells / total))
     ranges = sources.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("low") + F.col("quota")))))
     point = (F.col("id") % POINTS * GOLDEN % POINTS) * F.lit(total / POINTS)
+    points = total + total // 50 + 64
     picked = (
-        spark.range(total + total // 50 + 64).select(F.col("id").alias("slot"), point.alias("point"))
+        spark.range(points).select(F.col("id").alias("slot"), point.alias("point"))
         .withColumn("cell", cell(F.col("point")))
         .join(ranges, "cell").where("point >= low and point < low + quota")
         .select("slot", F.expr(f"slot div {SLOTS_TOGETHER}").alias("part"), "source_no")
     )
     inside = Window.partitionBy("source_no", "part").orderBy("slot")
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    offsets = staged(
         picked.groupBy("source_no", "part").agg(F.count(F.lit(1)).alias("n"))
-        .select("source_no", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+        .select("source_no", "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "draws")
+    drawn = (
+        picked.withColumn("nth", F.row_number().over(inside) - 1)
+        .join(offsets.drop("n"), ["source_no", "part"])
+        .select("source_no", "slot", (F.col("nth") + F.col("offset")).alias("nth"))
+    )
+    # The points can miss a small source's narrow range.  Its missing slots take
+    # turns with those of other sources.
+    missing = (
+        sources.join(offsets.groupBy("source_no").agg(F.sum("n").alias("had")), "source_no", "left")
+        .withColumn("had", F.coalesce("had", F.lit(0))).where("had < quota")
+        .select("source_no", F.posexplode(F.expr("sequence(had, greatest(had, quota - 1))")).alias("turn", "nth"))
+        .select("source_no", (F.lit(points) + F.col("turn") * F.lit(last + 1) + F.col("source_no")).alias("slot"), "nth")
     )
     return (
-        picked.withColumn("nth", F.row_number().over(inside) - 1)
-        .join(offsets, ["source_no", "part"])
-        .withColumn("nth", F.col("nth") + F.col("offset"))
+        drawn.unionByName(missing)
         .join(sources.select("source_no", "source_size", "goal", "blocks", "quota"), "source_no")
         .where("nth < quota")
         .withColumn("block", F.col("nth") % F.col("blocks"))

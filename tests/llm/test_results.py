@@ -92,6 +92,16 @@ def test_mix_reaches_its_targets(spark, words):
         assert own[0]["target"] <= 3 * size and all(r["taken"] <= 3 * r["size"] for r in own)
 
 
+def test_mix_fills_tiny_sources_among_large_ones(spark, words):
+    share_package(spark)
+    rows = [(i, " ".join(words), "large" if i % 2 else "other") for i in range(400)]
+    rows += [(1000 + i, "one two", f"tiny {i:02}") for i in range(40)]
+    got = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["taken"] for r in got if r["doc_id"] >= 1000} == {6}
+    schedule = mixing.mixing_schedule(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("words > 0")
+    assert schedule.groupBy("slot").agg({"source_size": "max", "words": "sum"}).where("`sum(words)` > 8").count() == 0
+
+
 def test_archives_give_back_all_payloads(spark):
     share_package(spark)
     rows = [(1, "http://a/1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a/3", None), (4, "http://a/4", "x\r\n\r\ny" * 500)]
