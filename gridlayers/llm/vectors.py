@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 #: Rows of a cell on average, and the most cells that the sample supports.
 CELL_ROWS, LEAST_CELLS, MOST_CELLS = 2_000, 16, 2_500
-#: Standard deviations that a neighbour may lie across the border of a cell.
-BORDER = 4.0
 #: Vectors that cells and codes are fitted to, and rows of a cell that one task
 #: compares at a time.
 SAMPLE, TOGETHER = 20_000, 4_096
@@ -59,14 +57,13 @@ def reachable(x: np.ndarray, centres: np.ndarray, radius: np.ndarray | float) ->
     """Each row's own cell, and which cells hold its neighbours within ``radius``.
 
     A neighbour in another cell lies beyond the plane half-way between the two
-    centres.  The step to a neighbour has a part of about radius / sqrt(length)
-    across any plane; ``BORDER`` times that is allowed for, at most the radius.
+    centres, so only a cell whose plane is farther than the radius holds none.
     """
     far = squared_distances(x, centres)
     own = far.argmin(1)
     apart = np.sqrt(squared_distances(centres, centres))[own]
     across = (far - far.min(1)[:, None]) / np.maximum(2 * apart, 1e-12)
-    return own, (across <= np.reshape(radius * min(1.0, BORDER / x.shape[1] ** 0.5), (-1, 1))) | (far <= far.min(1)[:, None])
+    return own, (across <= np.reshape(radius * (1 + 1e-9), (-1, 1))) | (far <= far.min(1)[:, None])
 
 
 def meeting_groups(index: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,10 +8,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from gridlayers.llm import bpe, html_text, mixing, near_documents, quality, repeats, toxicity, warc
+from gridlayers.llm import bpe, html_text, mixing, near_documents, near_vectors, nearest, quality, repeats, toxicity, warc
 from gridlayers.llm.graph import components
 from gridlayers.llm.storage import new_folder, share_package
 
@@ -102,6 +104,35 @@ def test_mix_fills_tiny_sources_among_large_ones(spark, words):
     assert schedule.groupBy("slot").agg({"source_size": "max", "words": "sum"}).where("`sum(words)` > 8").count() == 0
 
 
+@pytest.fixture(scope="module")
+def uneven():
+    """Pairs of near vectors whose components vary less and less."""
+    rng, spread = np.random.default_rng(1), 1 / np.arange(1, 385) ** 0.75
+    x = rng.standard_normal((600, 384)) * spread
+    x = np.r_[x, x + 0.3 * rng.standard_normal(x.shape) * spread].astype(np.float32)
+    return x, pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x)})
+
+
+def test_links_of_unevenly_spread_vectors(spark, uneven):
+    share_package(spark)
+    x = uneven[0].astype(float)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = (x @ x.T >= 0.95).sum(1) - 1
+    got = near_vectors.link_vectors(spark.createDataFrame(uneven[1], "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in got] == want.tolist()
+
+
+def test_nearest_of_unevenly_spread_vectors(spark, uneven):
+    share_package(spark)
+    x = uneven[0].astype(float)
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    want = {(i, int(j)) for i in range(0, len(x), 4) for j in np.argsort(-score[i])[:20]}
+    df = spark.createDataFrame(uneven[1], "vec_id long, embedding array<float>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_neighbours(df, df.where("vec_id % 4 = 0")).collect()}
+    assert len(want & got) >= 0.998 * len(want)
+
+
 def test_archives_give_back_all_payloads(spark):
     share_package(spark)
     rows = [(1, "http://a/1", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a/3", None), (4, "http://a/4", "x\r\n\r\ny" * 500)]
