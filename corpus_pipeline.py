@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without long passages that occurred before."""
+    """Documents without passages of over 50 words that occurred before."""
     share_package(spark)
     return repeats.without_repeats(docs)
 

@@ -13,6 +13,8 @@ one task are replaced by longer ones.
 from __future__ import annotations
 
 import hashlib
+import re
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,6 +27,11 @@ from gridlayers.llm.hashing import BASE, INVERSE, mixed, powers
 from gridlayers.llm.storage import corpus_table, staged
 
 LENGTH = 400
+#: The fewest words of a long passage: over 50.
+WORDS = 51
+#: What words are, and the bytes of the names that stand for them where passages
+#: are measured in words.
+WORD, NAME = re.compile(rb"[^\x20\x09-\x0D]+"), 8
 #: Bytes that an anchor's hash covers.
 ANCHOR = 64
 TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 18, 2_000
@@ -247,11 +254,45 @@ def _compared(docs: DataFrame, kinds: DataFrame, length: int, keep_first: bool)
     return staged(pieces.groupBy("group").applyInPandas(compare, f"id {id_type}, hash long, from int, to int"), "compared")
 
 
-def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool) -> DataFrame:
+def word_names(text: str | None) -> str:
+    """The text's words as names of ``NAME`` bytes, without anything between."""
+    words = WORD.findall((text or "").encode("utf-8", "replace"))
+    names = {w: b64encode(hashlib.blake2b(w, digest_size=NAME * 3 // 4).digest()) for w in set(words)}
+    return b"".join([names[w] for w in words]).decode()
+
+
+def spans_of_words(data: bytes, spans, words: int) -> list[dict[str, int]]:
+    """Where ``data`` has the words whose names the spans cover.
+
+    A span may reach into the names next to it, which can begin or end alike.
+    """
+    if spans is None or not len(spans):
+        return []
+    places = [m.span() for m in WORD.finditer(data)]
+    whole = [(-(-s["from"] // NAME), s["to"] // NAME) for s in spans]
+    return [{"from": places[a][0], "to": places[b - 1][1]} for a, b in whole if b - a >= words]
+
+
+def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool, words: int | None = None) -> DataFrame:
+    """``docs`` with spans, and word_spans in the words' names if ``words`` is given."""
+    @F.pandas_udf("string")
+    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([word_names(t) for t in batch], dtype=object)
+
     docs = docs.withColumn("_hash", F.xxhash64("text"))
-    spans = repeated_spans(docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), "text"), length, keep_first)
+    texts = docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), "text")
+    spans = repeated_spans(texts, length, keep_first)
+    found = ["spans"]
+    if words:
+        named = repeated_spans(texts.withColumn("text", names("text")), words * NAME, keep_first)
+        found.append("word_spans")
+        spans = (
+            spans.unionByName(named.withColumnRenamed("spans", "word_spans"), allowMissingColumns=True)
+            .groupBy("id", "hash").agg(*(F.first(c, ignorenulls=True).alias(c) for c in found))
+        )
     same: Column = F.col(key).eqNullSafe(F.col("_id")) & F.col("_hash").eqNullSafe(F.col("_of"))
-    return docs.join(spans.select(F.col("id").alias("_id"), F.col("hash").alias("_of"), "spans"), same, "left")
+    return docs.join(spans.select(F.col("id").alias("_id"), F.col("hash").alias("_of"), *found), same, "left")
 
 
 def cut_out(data: bytes, spans) -> tuple[bytes, int]:
@@ -287,16 +328,25 @@ def removal_report(docs: DataFrame, key: str = "doc_id", length: int = LENGTH, k
         report, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH, words: int = WORDS) -> DataFrame:
     """``docs`` with every repeated passage removed but for its first
-    occurrence, by ``key`` and place.  Letters cut in half go as a whole."""
+    occurrence, by ``key`` and place.  Letters cut in half go as a whole.
+
+    A passage has at least ``words`` words, whatever white space is between
+    them, or ``length`` bytes, as text without spaces has few words.
+    """
+    def left(text: str | None, spans, named) -> str | None:
+        if text is None or spans is None and named is None:
+            return text
+        data = text.encode("utf-8", "replace")
+        return cut_out(data, [*(() if spans is None else spans), *spans_of_words(data, named, words)])[0].decode("utf-8", "ignore")
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["text"] = [t if t is None or s is None else cut_out(t.encode("utf-8", "replace"), s)[0].decode("utf-8", "ignore")
-                             for t, s in zip(batch["text"], batch.pop("spans"))]
+            batch["text"] = [left(*row) for row in zip(batch["text"], batch.pop("spans"), batch.pop("word_spans"))]
             yield batch
 
-    return _with_spans(docs, key, length, True).select(*docs.columns, "spans").mapInPandas(cut, docs.schema)
+    return _with_spans(docs, key, length, True, words).select(*docs.columns, "spans", "word_spans").mapInPandas(cut, docs.schema)
 
 
 def repeats_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlayers.llm import bpe, html_text, mixing, near_documents, near_vectors, nearest, quality, repeats, toxicity, warc
 from gridlayers.llm.graph import components
 from gridlayers.llm.storage import new_folder, share_package
@@ -80,6 +81,17 @@ def test_repeats_equal_brute_force(spark, words, monkeypatch, together):
         assert [r["kept_sha256"] for r in got] == want
 
 
+def test_pipeline_removes_passages_of_over_50_words(spark):
+    rng = random.Random(3)
+    text = lambda n: [str(rng.randrange(1000, 10_000)) for _ in range(n)]
+    long, short, unspaced = text(51), text(50), "".join(text(110))
+    docs = [[*text(9), *long, *text(9), *short, unspaced], [*text(9), *short, *text(9)], [*text(9), *long, *text(9)], [*text(9), unspaced]]
+    want = [docs[0], docs[1], docs[2][:9] + docs[2][60:], docs[3][:9]]
+    rows = spark.createDataFrame([(i, " \n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    got = corpus_pipeline.drop_repeated_passages(spark, rows, "").orderBy("doc_id").collect()
+    assert [r["text"].split() for r in got] == want
+
+
 def test_mix_reaches_its_targets(spark, words):
     share_package(spark)
     rng = random.Random(6)
