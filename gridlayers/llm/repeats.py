@@ -4,9 +4,9 @@ A repeated passage is a string of at least ``length`` bytes that also starts
 elsewhere.  No machine could sort all suffixes of a large corpus, so the corpus
 is first split by content: every string of ``length`` bytes belongs to the
 anchor with the least hash in it.  Equal strings have equal anchors, so each
-anchor's strings can be compared on their own.  There a suffix array puts equal
-strings side by side in text order, and its longest-previous-factor array says
-which of them occurred before.  Anchors with too many different surroundings for
+anchor's strings can be compared on their own.  There they are ranked as in a
+suffix array, which puts equal strings side by side in text order: all but the
+first occurred before.  Anchors with too many different surroundings for
 one task are replaced by longer ones.
 """
 
@@ -106,8 +106,8 @@ def repeated_strings(texts: list[bytes], counts: np.ndarray, length: int) -> tup
     text = np.repeat(np.arange(len(texts)), counts)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     ranks = suffix_ranks(letters, length)[begin[text] + inside]
-    # Ties stay in text order: an equal string's previous smaller position is
-    # just before it in suffix order, so its longest previous factor is whole.
+    # Ties stay in text order, so an equal string that occurred before is the
+    # one just before it.
     order = np.argsort(ranks, kind="stable")
     equal = ranks[order][1:] == ranks[order][:-1]
     before, after = np.zeros(len(text), bool), np.zeros(len(text), bool)
