@@ -2,18 +2,21 @@
 
 A dimension is broadcast only after counting it against a row bound; the count
 stops early (``limit(bound + 1)``), so checking a huge dimension costs little.
-Above the bound the join stays a shuffle join, where AQE can still switch to a
-broadcast at run time or split a skewed key.
+Above the bound the join is a shuffle join that deals the rows of frequent keys
+over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
+#: A key may bring this part of all rows into one task: one thousandth.
+KEY_PIECES = 1_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -49,5 +52,40 @@ def join_dimension(
         if small is None:
             small = fits_broadcast(dim, max_broadcast_rows)
         if small:
-            dim = F.broadcast(dim)
+            return fact.join(F.broadcast(dim), keys, how)
+        if how in ("inner", "left", "left_anti"):
+            return join_spreading_frequent_keys(fact, dim, keys, how)
     return fact.join(dim, keys, how)
+
+
+def join_spreading_frequent_keys(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+    pieces: int = KEY_PIECES,
+) -> DataFrame:
+    """Shuffle join in which no key brings more than about ``1 / pieces`` of all
+    fact rows into one task.
+
+    A key with more rows than that is split into parts of that size by a hash of
+    the columns ``spread_by`` (all columns of the fact by default), and its rows
+    of ``dim`` are repeated for each part.  Fewer than ``pieces`` keys can be so
+    frequent, which bounds both the broadcast list of them and the repeated
+    rows.  Rows with a null key match nothing and are spread as well.  ``how``
+    is ``inner``, ``left`` or ``left_anti``.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    total = fact.groupBy().count()
+    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = F.broadcast(
+        counts.withColumn("_parts", F.ceil(F.col("_rows") * pieces / total.scalar()).cast("int"))
+        .where("_parts > 1").drop("_rows"))
+    no_key = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    parts = F.coalesce("_parts", F.when(no_key, pieces).otherwise(1))
+    spread = F.pmod(F.xxhash64(*(spread_by or fact.columns)), parts).cast("int")
+    left = fact.join(frequent, keys, "left").withColumn("_part", spread).drop("_parts")
+    right = dim.join(frequent, keys, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    return left.join(right, [*keys, "_part"], how).drop("_part")

@@ -187,7 +187,8 @@ def enrich_readings(
     location attributes.
 
     Dimensions are broadcast only when their row count is under the given
-    bound; above it the join is a shuffle join, left to AQE's skew handling.
+    bound; above it the join is a shuffle join that spreads frequent keys, such
+    as a device with a large part of all readings, over many tasks.
     """
     dev = devices.where(F.col("status") == "active").select(
         "device_id", "device_name", "device_type", "device_category", "manufacturer", "model",
