@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gridlayers.llm import bpe, html_text, mixing, near_documents, near_vectors, nearest, quality, repeats, toxicity, warc
+from gridlayers.llm import bpe, common_lines, fill_in_middle, filter_audit, html_text, mixing, near_documents, near_vectors, nearest, quality, repeats, toxicity, warc
 from gridlayers.llm.storage import new_folder, share_package
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id long, node string, size string, slot int, hash int"
@@ -22,6 +22,8 @@ JOBS = {
     "near documents": (DOCS, lambda d, _: near_documents.near_documents(d)),
     "repeats": (DOCS, lambda d, _: repeats.removal_report(d)),
     "without repeats": (DOCS, lambda d, _: repeats.without_repeats(d)),
+    "common lines": (DOCS, lambda d, _: common_lines.without_common_lines(d)),
+    "fill in middle": (DOCS, lambda d, _: fill_in_middle.fill_in_middle(d)),
     "toxicity": (DOCS, toxicity.score_toxicity),
     "quality": (DOCS, quality.score_quality),
     "html": (PAGES, lambda d, _: html_text.extract_main_text(d)),
@@ -38,6 +40,16 @@ ROWS = {
 }
 
 
+def test_audit_of_odd_rows(spark):
+    share_package(spark)
+    labels = spark.createDataFrame([(1, None, 1), (1, 1, 0), (None, 1, 1)], LABELS)
+    assert filter_audit.audit_filters(spark.createDataFrame([], DOCS), labels).count() == 0
+    # A null text is an empty one; repeated rows are no copies of each other.
+    found = filter_audit.failures(spark.createDataFrame(ROWS[DOCS], DOCS), labels)
+    assert sorted(map(tuple, found.collect())) == [
+        ("", "A", 2, 1, 1), ("de", "A", 2, 0, 0), ("en", "A", 2, 1, 1), ("en", "B", 1, 0, 0)]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_one_row_for_each_row(spark, name):
     share_package(spark)
