@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gridlayers.operators import dedup, marts, monitoring, quality
 from gridlayers.functions.columns import as_of_ts
 from gridlayers.operators.filters import stage_river_flow
+from gridlayers.operators.maintenance import content_hash
 from gridlayers.session import DEFAULT_AS_OF, ensure_utc
+from gridlayers.sources.batches import BatchTable, LoadLedger
 from gridlayers.sources.csv import load_csv, write_csv
 from gridlayers.sources.feeds import (
     RIVER_FEED,
@@ -229,14 +231,19 @@ def river_timestamp_format_check(spark: SparkSession, source_dir: str, fmt: str
 
 def market_api_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     warehouse: str | None = None) -> DataFrame:
-    """Flatten stored market API responses and append the price items to the
-    ods market table; dropped items are counted per response.  Returns the
-    rows this load produced."""
+    """Flatten stored market API responses and add the price items to the ods
+    market table; dropped items are counted per response.  The same responses
+    are added only once.  Returns the rows of this load."""
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
-    rows, dropped = flatten_market_payload(read_table(spark, source_dir, "market_api_responses"), as_of)
+    responses = read_table(spark, source_dir, "market_api_responses")
+    load = "responses " + responses.agg(content_hash(responses)).first()[0]
+    ledger, table = LoadLedger(wh, "market_api"), BatchTable(wh, "ods", "market_data", sort_by=["timestamp"])
+    number = ledger.number(load)
+    rows, dropped = flatten_market_payload(responses, as_of)
     loaded = wh.write(rows, "staging", "market_api_batch")
-    wh.write(loaded.drop("response_id"), "ods", "market_data", mode="append")
+    table.put(loaded.drop("response_id"), number)
+    ledger.finish(load, number)
     wh.write(dropped, "reports", "market_api_dropped_items")
     return loaded
 

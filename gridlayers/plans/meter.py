@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from gridlayers.operators import layers, marts
 from gridlayers.operators.filters import add_time_bucket, filter_recent
+from gridlayers.operators.maintenance import content_hash
 from gridlayers.operators.reading_losses import reading_gaps, rejected_readings
 from gridlayers.session import DEFAULT_AS_OF, ensure_utc
+from gridlayers.sources.batches import BatchTable, LoadLedger
 from gridlayers.sources.tables import READINGS_COLUMNS, read_table
 from gridlayers.sources.warehouse import Warehouse
 from gridlayers.sources.writers import write_partitioned
@@ -330,22 +332,22 @@ def _clean(kind: str, raw: DataFrame, as_of) -> DataFrame:
 
 
 def publish_raw_and_ods_frames(wh: Warehouse, frames: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-                               mode: str = "overwrite") -> dict[str, DataFrame]:
+                               batch: int | None = None) -> dict[str, DataFrame]:
     """Write stamped raw tables and validated ods tables from landed frames.
 
-    With ``mode='append'`` the frames are a new batch added to each layer; the
-    returned frames are then the validated batch rows only.
+    With a ``batch`` number the frames are added to each layer, unless it has that
+    batch; the returned frames are then the validated batch rows only.
     """
     out: dict[str, DataFrame] = {}
     for kind, landed in frames.items():
+        raw, ods = BatchTable(wh, "raw", RAW_TABLES[kind]), BatchTable(wh, "ods", ODS_TABLES[kind])
         stamped = layers.stamp_raw(landed, as_of)
-        if mode == "append":
-            wh.write(stamped, "raw", RAW_TABLES[kind], mode="append")
-            out[kind] = _clean(kind, stamped, as_of)
-            wh.write(out[kind], "ods", ODS_TABLES[kind], mode="append")
+        if batch is None:
+            out[kind] = ods.replace(_clean(kind, raw.replace(stamped), as_of))
         else:
-            raw = wh.write(stamped, "raw", RAW_TABLES[kind])
-            out[kind] = wh.write(_clean(kind, raw, as_of), "ods", ODS_TABLES[kind])
+            raw.put(stamped, batch)
+            out[kind] = _clean(kind, stamped, as_of)
+            ods.put(out[kind], batch)
     return out
 
 
@@ -356,11 +358,13 @@ def publish_raw_and_ods(spark: SparkSession, source_dir: str, wh: Warehouse, as_
     return publish_raw_and_ods_frames(wh, frames, as_of)
 
 
+def dds_table(wh: Warehouse) -> BatchTable:
+    return BatchTable(wh, *DDS_TABLE, partition_by=["month_start"], sort_by=["timestamp", "device_id"])
+
+
 def publish_dds(wh: Warehouse, ods: dict[str, DataFrame]) -> DataFrame:
     """Write the enriched reading layer, partitioned by month of reading."""
-    dds = layers.enrich_readings(ods["readings"], ods["devices"], ods["locations"])
-    return wh.write(dds, *DDS_TABLE, partition_by=["month_start"],
-                    cluster_by=[], sort_by=["timestamp", "device_id"])
+    return dds_table(wh).replace(layers.enrich_readings(ods["readings"], ods["devices"], ods["locations"]), cluster_by=[])
 
 
 DAILY_MART = ("cdm", "cdm_energy_consumption_daily")
@@ -392,29 +396,16 @@ def full_rebuild(wh: Warehouse, readings: DataFrame, devices: DataFrame, locatio
     return publish_daily_mart(wh, publish_dds(wh, ods))
 
 
-def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Add a batch of landed readings and refresh the daily mart in place.
+def refresh_mart_days(wh: Warehouse, changed: DataFrame) -> DataFrame:
+    """Recompute the daily mart for every date in the enriched rows ``changed``.
 
-    The batch is stamped, validated and enriched against the stored ods
-    dimensions and appended to raw, ods and dds.  Every mart row of a date that
-    occurs in the enriched batch is recomputed from all dds rows of that date
-    (old and new); the batch's days (at most one per calendar day) become
-    literal filters, so the dds and mart scans prune to the touched months.
-    Months holding those dates are staged (new rows plus the month's untouched
-    days) and swapped in with dynamic partition overwrite; every other month
-    keeps its files.  Returns the whole mart.
+    The days (at most one per calendar day) become literal filters, so the dds and
+    mart scans prune to the touched months.  Months holding those dates are staged
+    (new rows plus the month's untouched days) and swapped in with dynamic
+    partition overwrite; every other month keeps its files.  Returns the whole mart.
     """
-    batch_ods = publish_raw_and_ods_frames(wh, {"readings": batch_readings}, as_of, mode="append")
-    dims = {"devices": wh.read("ods", ODS_TABLES["devices"]),
-            "locations": wh.read("ods", ODS_TABLES["locations"])}
-    batch_dds = layers.enrich_readings(batch_ods["readings"], dims["devices"], dims["locations"])
-    batch_dds = wh.write(batch_dds, "staging", "dds_energy_consumption_batch")
-    wh.write(batch_dds, *DDS_TABLE, mode="append", partition_by=["month_start"], sort_by=["device_id", "timestamp"])
-
-    # One row per calendar day of the batch: a bounded summary, applied as
-    # literal partition filters so both scans prune to the touched months.
     # Days travel as text: timestamps would reach the driver in its own time zone.
-    found = batch_dds.select(F.date_format("day_start", "yyyy-MM-dd").alias("day")).distinct().collect()
+    found = changed.select(F.date_format("day_start", "yyyy-MM-dd").alias("day")).distinct().collect()
     if not found:
         return wh.read(*DAILY_MART).drop(MART_PARTITION)
     days = [F.lit(r["day"]).cast("date") for r in found if r["day"]]
@@ -431,6 +422,30 @@ def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_A
     return wh.read(*DAILY_MART).drop(MART_PARTITION)
 
 
+def refresh_daily_mart(wh: Warehouse, batch_readings: DataFrame, as_of=DEFAULT_AS_OF, load: str | None = None) -> DataFrame:
+    """Add a delivery of landed readings and refresh the daily mart in place.
+
+    The readings are stamped, validated and enriched against the stored ods
+    dimensions and added to raw, ods and dds; then the mart's rows of their dates
+    are recomputed from all dds rows of those dates.  ``load`` names the delivery
+    (by default a fingerprint of its rows).  A delivery that was loaded changes
+    nothing, and one that stopped halfway is completed; a full rebuild forgets
+    all deliveries.  Returns the whole mart.
+    """
+    load = load or "readings " + batch_readings.agg(content_hash(batch_readings)).first()[0]
+    ledger = LoadLedger(wh, "readings")
+    number = ledger.number(load)
+    if not (ledger.is_finished(number) and dds_table(wh).has(number)):
+        ods = publish_raw_and_ods_frames(wh, {"readings": batch_readings}, as_of, number)
+        enriched = layers.enrich_readings(
+            ods["readings"], wh.read("ods", ODS_TABLES["devices"]), wh.read("ods", ODS_TABLES["locations"]))
+        enriched = wh.write(enriched, "staging", "dds_energy_consumption_batch")
+        dds_table(wh).put(enriched, number)
+        refresh_mart_days(wh, enriched)
+        ledger.finish(load, number)
+    return wh.read(*DAILY_MART).drop(MART_PARTITION)
+
+
 # ---------------------------------------------------------------------------
 # Jobs.
 # ---------------------------------------------------------------------------

@@ -4,7 +4,9 @@ Tables are plain Parquet folders, optionally Hive-partitioned.  Every table
 keeps a copy of its schema in ``_schema.json`` so that reads never infer types
 and an empty table still reads back with its columns.  Writes that replace a
 table are full overwrites; writes that touch only some partitions use dynamic
-partition overwrite, so untouched partitions keep their files.
+partition overwrite, so untouched partitions keep their files.  Tables that grow
+by numbered batches have a layout of their own (``gridlayers.sources.batches``)
+and are read in the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +20,11 @@ from pyspark.sql import types as T
 
 from gridlayers.session import warehouse_root
 
-SCHEMA_FILE = "_schema.json"
+#: A table's description is written to these files in turn, so that one of them
+#: is whole at any time.
+SCHEMA_FILES = ("_schema.json", "_schema.next.json")
+#: Partition folder of each part of a table that grows by batches.
+SLOT = "batch_slot"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,33 +51,39 @@ class Warehouse:
         return p.getFileSystem(conf), p
 
     def exists(self, layer: str, name: str) -> bool:
-        fs, p = self._fs_path(self.path(layer, name) + "/" + SCHEMA_FILE)
-        return bool(fs.exists(p))
+        return self.load_description(self.path(layer, name)) is not None
 
-    def _save_schema(self, path: str, schema: T.StructType, partition_by: Sequence[str],
-                     dropped: Sequence[str] = ()) -> None:
-        fs, p = self._fs_path(path + "/" + SCHEMA_FILE)
+    def save_description(self, path: str, description: dict) -> None:
+        """Store what readers need to know of a table; the greatest ``version`` counts."""
+        fs, p = self._fs_path(f"{path}/{SCHEMA_FILES[description.get('version', 0) % 2]}")
         out = fs.create(p, True)
-        payload = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "dropped": sorted(dropped)})
-        out.write(bytearray(payload.encode("utf-8")))
+        out.write(bytearray(json.dumps(description).encode("utf-8")))
         out.close()
 
+    def load_description(self, path: str) -> dict | None:
+        """The newest whole description of a table, None if there is no table."""
+        found = []
+        for file in SCHEMA_FILES:
+            fs, p = self._fs_path(f"{path}/{file}")
+            if fs.exists(p):
+                stream = fs.open(p)
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                try:
+                    found.append(json.loads(text))
+                except ValueError:  # a writer stopped halfway; the other file is whole
+                    continue
+        return max(found, key=lambda d: d.get("version", 0), default=None)
+
+    def _save_schema(self, path: str, schema: T.StructType, partition_by: Sequence[str],
+                     dropped: Sequence[str] = ()) -> None:
+        self.save_description(path, {"schema": schema.jsonValue(), "partition_by": list(partition_by), "dropped": sorted(dropped)})
+
     def _load_schema(self, path: str) -> tuple[T.StructType, list[str], list[str]] | None:
         """Schema, partition columns and dropped partitions of a table."""
-        fs, p = self._fs_path(path + "/" + SCHEMA_FILE)
-        if not fs.exists(p):
+        meta = self.load_description(path)
+        if meta is None:
             return None
-        stream = fs.open(p)
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        meta = json.loads("\n".join(lines))
         return T.StructType.fromJson(meta["schema"]), list(meta.get("partition_by", [])), list(meta.get("dropped", []))
 
     def schema(self, layer: str, name: str) -> T.StructType:
@@ -83,13 +95,19 @@ class Warehouse:
     # -- reads and writes ---------------------------------------------------
     def read_path(self, path: str) -> DataFrame:
         """Read a table folder with its stored schema and column order."""
-        found = self._load_schema(path)
-        if found is None:
+        meta = self.load_description(path)
+        if meta is None:
             return self.spark.read.parquet(path)
-        schema, partition_by, dropped = found
-        df = self.spark.read.schema(schema).parquet(path)
-        if dropped:
-            df = df.where(~partition_name(partition_by[0]).isin(*dropped))
+        schema = T.StructType.fromJson(meta["schema"])
+        reader = self.spark.read.schema(schema)
+        if "slots" in meta:
+            if not meta["slots"]:
+                return self.spark.createDataFrame([], schema)
+            df = reader.option("basePath", path).parquet(*[f"{path}/{SLOT}={slot}" for slot in meta["slots"]])
+        else:
+            df = reader.parquet(path)
+        if meta.get("dropped"):
+            df = df.where(~partition_name(meta["partition_by"][0]).isin(*meta["dropped"]))
         return df.select(*[f"`{f.name}`" for f in schema.fields])
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -167,6 +185,18 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def arranged(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str | Column] = (),
+             cluster_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Rows dealt to tasks and sorted for a write (see :meth:`Warehouse.write`)."""
+    if cluster_by:
+        df = df.repartition(*partition_by, *cluster_by)
+    elif cluster_by is not None and (partition_by or sort_by):
+        df = df.repartitionByRange(*partition_by, *sort_by)
+    if sort_by or partition_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
+    return df
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -181,14 +211,7 @@ def write_table(
     """Write a DataFrame as a Parquet table folder and read it back."""
     wh = warehouse or Warehouse(spark, root=path.rsplit("/", 1)[0])
     schema = df.schema
-    out = df
-    if cluster_by is not None:
-        if cluster_by:
-            out = out.repartition(*list(partition_by), *list(cluster_by))
-        elif partition_by or sort_by:
-            out = out.repartitionByRange(*list(partition_by), *list(sort_by))
-    if sort_by or partition_by:
-        out = out.sortWithinPartitions(*list(partition_by), *list(sort_by))
+    out = arranged(df, partition_by, sort_by, cluster_by)
     found = wh._load_schema(path) if mode == "append" or dynamic else None
     dropped = set(found[2]) if found and partition_by else set()
     if dropped:
