@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,12 @@ class BatchTable:
         self.wh, self.path = wh, wh.path(layer, name)
         self.partition_by, self.sort_by, self.fold, self.slots = list(partition_by), list(sort_by), fold, slots
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, **layout) -> BatchTable:
+        """The table in the folder ``path``."""
+        root, layer, name = path.rstrip("/").rsplit("/", 2)
+        return cls(Warehouse(spark, root), layer, name, **layout)
+
     def _description(self) -> dict:
         found = self.wh.load_description(self.path)
         return found if found and "slots" in found else {"version": 0, "slots": [], "batches": []}
