@@ -3,7 +3,7 @@ audit columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlayers.functions.columns import as_of_ts
@@ -46,6 +46,17 @@ def filter_recent(df: DataFrame, col: str, days_back: int = 30, as_of=None,
 BUCKET_INTERVALS = {"1 HOUR": "hour", "1 DAY": "day", "1 MONTH": "month"}
 
 
+def time_buckets(col: str, interval: str) -> dict[str, Column]:
+    """The three bucket columns of ``col`` for an interval, of which one is filled."""
+    grain = BUCKET_INTERVALS.get(interval.strip().upper(), "hour")
+    ts = F.col(col)
+    return {
+        "bucket_hour": F.date_trunc("hour", ts) if grain == "hour" else F.lit(None).cast("timestamp"),
+        "bucket_day": F.to_date(ts) if grain == "day" else F.lit(None).cast("date"),
+        "bucket_month": F.trunc(ts, "month") if grain == "month" else F.lit(None).cast("date"),
+    }
+
+
 def add_time_bucket(df: DataFrame, col: str, interval: str = "1 HOUR") -> DataFrame:
     """Add the hour, day or month bucket of ``col``.
 
@@ -53,15 +64,7 @@ def add_time_bucket(df: DataFrame, col: str, interval: str = "1 HOUR") -> DataFr
     ``bucket_month`` (first day of month) is filled; an unknown interval
     behaves as ``1 HOUR``.
     """
-    grain = BUCKET_INTERVALS.get(interval.strip().upper(), "hour")
-    ts = F.col(col)
-    return df.withColumns(
-        {
-            "bucket_hour": F.date_trunc("hour", ts) if grain == "hour" else F.lit(None).cast("timestamp"),
-            "bucket_day": F.to_date(ts) if grain == "day" else F.lit(None).cast("date"),
-            "bucket_month": F.trunc(ts, "month") if grain == "month" else F.lit(None).cast("date"),
-        }
-    )
+    return df.withColumns(time_buckets(col, interval))
 
 
 def add_audit_columns(df: DataFrame, run_id: str, model_name: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlayers.sources.warehouse import Warehouse
+from gridlayers.operators.incremental import snapshot_scd2
+from gridlayers.sources.warehouse import Warehouse, list_data_files, partition_name
 
 
 def store_table(wh: Warehouse, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (),
@@ -90,14 +91,15 @@ def update_where(wh: Warehouse, layer: str, name: str, assignments: Mapping[str,
 
 
 def replace_partitions(wh: Warehouse, layer: str, name: str, source: DataFrame, partition_col: str,
-                       merge_key: str | None = None) -> DataFrame:
+                       merge_key: str | None = None, covered: Sequence | None = None) -> DataFrame:
     """Replace whole partitions of a stored table with the source's rows.
 
     Every partition holding a source row is replaced by exactly the source
-    rows of that partition; other partitions keep their files.  With
-    ``merge_key``, only partitions with a source row at or after the table's
-    greatest ``merge_key`` are replaced (a late-arriving window), each by all its
-    source rows.
+    rows of that partition; other partitions keep their files.  ``covered`` names
+    the partitions that the source speaks for: those without a source row are
+    dropped.  With ``merge_key``, only partitions with a source row at or after the
+    table's greatest ``merge_key`` are replaced (a late-arriving window), each by
+    all its source rows.
     """
     rows = source
     if merge_key is not None:
@@ -106,7 +108,47 @@ def replace_partitions(wh: Warehouse, layer: str, name: str, source: DataFrame,
             recent = _affected_values(rows.where(F.col(merge_key) >= F.lit(bound)), partition_col)
             rows = rows.where(_in_partitions(rows, partition_col, recent))
     staged = wh.write(rows, "staging", f"{name}__replace", partition_by=[partition_col], cluster_by=[])
-    return wh.write(staged, layer, name, partition_by=[partition_col], cluster_by=[], dynamic=True)
+    replaced = wh.write(staged, layer, name, partition_by=[partition_col], cluster_by=[], dynamic=True)
+    emptied = set(covered or ()) - set(_affected_values(staged, partition_col))
+    if emptied:
+        wh.drop_partitions(layer, name, emptied)
+        replaced = wh.read(layer, name)
+    return replaced
+
+
+#: Parts of a history table, by a hash of the key.
+HISTORY_PARTS = 64
+HISTORY_PART = "key_part"
+
+
+def merge_history(wh: Warehouse, layer: str, name: str, source: DataFrame, key: str, updated_at: str = "updated_at",
+                  payload: Sequence[str] = (), parts: int = HISTORY_PARTS) -> DataFrame:
+    """Add the changes in ``source`` to a stored type-2 history.
+
+    The table is stored in ``parts`` folders by a hash of the key.  Change times
+    that it has already are left out; only folders with new ones are rewritten,
+    and in them only the versions of changed keys are computed again.  A source
+    without news changes no file.  Returns the history.
+    """
+    def in_parts(df: DataFrame) -> DataFrame:
+        return df.withColumn(HISTORY_PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+
+    changes = in_parts(source.where(F.col(updated_at).isNotNull()).select(key, updated_at, *payload))
+    if not wh.exists(layer, name):
+        history = in_parts(snapshot_scd2(None, changes, key, updated_at, payload))
+        return wh.write(history, layer, name, partition_by=[HISTORY_PART], cluster_by=[], sort_by=[key, "valid_from"]).drop(HISTORY_PART)
+    stored = wh.read(layer, name)
+    known = stored.where(_in_partitions(stored, HISTORY_PART, _affected_values(changes, HISTORY_PART)))
+    known = known.select(key, F.col("valid_from").alias(updated_at))
+    new = wh.write(changes.join(known, [key, updated_at], "left_anti"), "staging", f"{name}__changes")
+    touched = _affected_values(new, HISTORY_PART)
+    if touched:
+        current = stored.where(_in_partitions(stored, HISTORY_PART, touched))
+        changed = new.select(key).distinct()
+        versions = in_parts(snapshot_scd2(current.join(changed, key, "left_semi"), new, key, updated_at, payload))
+        merged = current.join(changed, key, "left_anti").unionByName(versions.select(*current.columns))
+        _swap_partitions(wh, layer, name, merged, HISTORY_PART, touched, [key, "valid_from"])
+    return wh.read(layer, name).drop(HISTORY_PART)
 
 
 def evolve_schema(df: DataFrame, add: Sequence[tuple[str, str, str | None]] = (),
@@ -161,25 +203,69 @@ def apply_retention(wh: Warehouse, layer: str, name: str, partition_col: str = "
     return wh.read(layer, name)
 
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def file_plan(wh: Warehouse, layer: str, name: str, partition_col: str, partitions: Sequence[str],
+              target_file_bytes: int = TARGET_FILE_BYTES) -> dict[str, tuple[int, int]]:
+    """Files that each partition has, and files that its bytes need.
+
+    Only the folders of these partitions are listed.
+    """
+    plan = {}
+    for value in partitions:
+        sizes = [size for _, size in list_data_files(wh.spark, f"{wh.path(layer, name)}/{partition_col}={value}")]
+        plan[value] = (len(sizes), max(1, -(-sum(sizes) // target_file_bytes)))
+    return plan
+
+
 def compact_table(wh: Warehouse, layer: str, name: str, partition_col: str, sort_by: Sequence[str],
-                  partition: str | None = None, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+                  partition: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES,
+                  only_scattered: bool = False) -> DataFrame:
     """Rewrite partitions into few files sorted by ``sort_by``.
 
-    The file count per partition follows the data size (about
-    ``target_file_bytes`` each); rows are range-partitioned on the partition
-    column and sort key, so each output file holds one sorted slice.
+    Each partition gets as many files as its own bytes need (about
+    ``target_file_bytes`` each): small ones one file, larger ones several that hold
+    a sorted slice each.  With ``only_scattered``, partitions that have no more
+    files than that already are left alone.
     """
+    partitions = wh.list_partition_values(layer, name, partition_col) if partition is None else [partition]
+    plan = file_plan(wh, layer, name, partition_col, partitions, target_file_bytes)
+    if only_scattered:
+        plan = {value: counts for value, counts in plan.items() if counts[0] > counts[1]}
     table = wh.read(layer, name)
-    rows = table if partition is None else table.where(F.col(partition_col) == partition)
-    total = sum(size for _, size in wh.data_files(layer, name))
-    n_files = max(1, int(total // target_file_bytes) + 1)
-    ordered = rows.repartitionByRange(n_files, F.col(partition_col), *[F.col(c) for c in sort_by])
-    stage = wh.write(ordered, "staging", f"{name}__compact", partition_by=[partition_col], sort_by=sort_by)
-    # The staged files already have the target layout: copy them file by file.
-    wh.write(stage, layer, name, partition_by=[partition_col], sort_by=sort_by, dynamic=True)
+    small = [value for value, (_, needed) in plan.items() if needed == 1]
+    large = [value for value, (_, needed) in plan.items() if needed > 1]
+    if plan:
+        folder = partition_name(partition_col)
+        rows = table.where(folder.isin(*small)).repartition(max(1, len(small)), partition_col)
+        if large:
+            files = sum(plan[value][1] for value in large)
+            rows = rows.unionByName(table.where(folder.isin(*large)).repartitionByRange(files, partition_col, *sort_by))
+        stage = wh.write(rows, "staging", f"{name}__compact", partition_by=[partition_col], sort_by=sort_by)
+        # The staged files already have the target layout: copy them file by file.
+        wh.write(stage, layer, name, partition_by=[partition_col], sort_by=sort_by, dynamic=True)
     return wh.read(layer, name)
 
 
+def upkeep_table(wh: Warehouse, layer: str, name: str, partition_col: str, sort_by: Sequence[str], days_to_keep: int,
+                 as_of) -> DataFrame:
+    """Drop a stored table's expired months and put the small files of the others
+    together; returns the rows of each month before and after: (month, rows_before,
+    rows_after), ``month`` being its first day or null for rows without a time."""
+    def rows(side: str) -> DataFrame:
+        found = wh.read(layer, name).groupBy(partition_col).agg(F.count(F.lit(1)).alias(side))
+        # One row a month: a summary, kept so that later writes don't change it.
+        return wh.spark.createDataFrame(found.collect(), found.schema)
+
+    before = rows("rows_before")
+    apply_retention(wh, layer, name, partition_col, days_to_keep, as_of)
+    compact_table(wh, layer, name, partition_col, sort_by, only_scattered=True)
+    after = rows("rows_after").withColumnRenamed(partition_col, "_after")
+    return before.join(after, F.col(partition_col).eqNullSafe(F.col("_after")), "left").select(
+        F.to_date(partition_col, "yyyy-MM").alias("month"), "rows_before", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
+
+
 # Backups --------------------------------------------------------------------
 
 def content_hash(df: DataFrame) -> Column:

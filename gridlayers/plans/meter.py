@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlayers.operators import layers, marts
-from gridlayers.operators.filters import add_time_bucket, filter_recent
+from gridlayers.operators.filters import filter_recent, time_buckets
 from gridlayers.operators.maintenance import content_hash
 from gridlayers.operators.reading_losses import reading_gaps, rejected_readings
 from gridlayers.session import DEFAULT_AS_OF, ensure_utc
@@ -634,13 +634,8 @@ def readings_time_bucket(spark: SparkSession, source_dir: str,
                          intervals=("1 HOUR", "1 DAY", "1 MONTH", "15 MINUTE")) -> DataFrame:
     """Readings with an hour, day or month bucket, once per requested interval."""
     ensure_utc(spark)
-    readings = read_table(spark, source_dir, "energy_consumption_raw").select(
-        "device_id", "timestamp", "energy_kwh")
-    out = None
-    for interval in intervals:
-        part = add_time_bucket(readings, "timestamp", interval).select(
-            F.lit(interval).alias("interval"), "device_id", "timestamp", "energy_kwh",
-            "bucket_hour", "bucket_day", "bucket_month")
-        out = part if out is None else out.unionByName(part)
-    return out
-
+    readings = read_table(spark, source_dir, "energy_consumption_raw")
+    buckets = F.array(*(
+        F.struct(F.lit(i).alias("interval"), *(c.alias(name) for name, c in time_buckets("timestamp", i).items())) for i in intervals))
+    return readings.select("device_id", "timestamp", "energy_kwh", F.explode(buckets).alias("b")).select(
+        "b.interval", "device_id", "timestamp", "energy_kwh", "b.bucket_hour", "b.bucket_day", "b.bucket_month")

@@ -5,6 +5,8 @@ changes, retention, compaction, backups and restores)."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,38 +58,14 @@ SELECT device_id, created_at, updated_at, 'run-2024-10-01' AS run_id, 'device_re
 FROM device_registry
 """
 
-STATIC_REFERENCE_LOAD_SQL = """
-SELECT * FROM locations_raw
-UNION ALL
-SELECT location_id, location_name, region, city, address, latitude, longitude, timezone, country, '{}' AS raw_data
-FROM location_catalog c
-WHERE NOT EXISTS (SELECT 1 FROM locations_raw l WHERE l.location_id = c.location_id)
-"""
-
-DELETE_WHERE_SQL = """
-SELECT * FROM market_data WHERE NOT coalesce(price_eur_mwh < 0, false)
-"""
-
-UPDATE_WHERE_SQL = """
-SELECT "timestamp", trading_zone,
-       CASE WHEN coalesce(price_eur_mwh > 1000, false) THEN volume_mwh ELSE price_eur_mwh END AS price_eur_mwh,
-       CASE WHEN coalesce(price_eur_mwh > 1000, false) THEN price_eur_mwh ELSE volume_mwh END AS volume_mwh
-FROM market_data
-"""
-
-APPLY_RETENTION_SQL = """
-SELECT * FROM energy_consumption_raw
-WHERE "timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
-"""
-
-COMPACT_TABLE_SQL = """
-SELECT * FROM river_flow
-"""
-
-STORED_MARKET = ("warehouse", "market_data")
 STORED_RIVER = ("warehouse", "river_flow")
-STORED_READINGS = ("warehouse", "energy_consumption_raw")
 MONTH = "partition_value"
+#: Stored feed tables and the columns that order their files.
+FEED_TABLES = {
+    "energy_consumption_raw": ["timestamp", "device_id"],
+    "river_flow": ["timestamp", "ges_name"],
+    "market_data": ["timestamp", "trading_zone"],
+}
 
 
 def job_status_alert_run(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -142,20 +120,14 @@ LOCATION_COLUMNS = ["location_id", "location_name", "region", "city", "address",
                     "timezone", "country"]
 
 
-def static_reference_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                          warehouse: str | None = None) -> DataFrame:
-    """Idempotent daily load of reference locations: catalogue locations whose
-    id is missing are appended to the raw location table; replays add
-    nothing.  Returns the table after the load."""
-    ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    target = wh.write(read_table(spark, source_dir, "locations_raw"), "raw", "locations_raw")
-    catalog = read_table(spark, source_dir, "location_catalog").select(
-        *LOCATION_COLUMNS, F.lit("{}").alias("raw_data"))
-    missing = incremental.insert_missing(target, catalog, ["location_id"])
-    missing = wh.write(missing, "staging", "locations_raw__missing")
-    wh.write(missing, "raw", "locations_raw", mode="append")
-    return wh.read("raw", "locations_raw")
+def load_reference_locations(wh: Warehouse, catalog: DataFrame, table: tuple[str, str] = ("raw", "locations_raw")) -> DataFrame:
+    """Idempotent daily load of reference locations: catalogue locations whose id
+    the stored location table lacks are appended to it; replays add nothing.
+    Returns the table after the load."""
+    rows = catalog.select(*LOCATION_COLUMNS, F.lit("{}").alias("raw_data"))
+    missing = incremental.insert_missing(wh.read(*table), rows, ["location_id"])
+    missing = wh.write(missing, "staging", f"{table[1]}__missing")
+    return wh.write(missing, *table, mode="append")
 
 
 def registry_snapshot_scd2(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -167,42 +139,27 @@ def registry_snapshot_scd2(spark: SparkSession, source_dir: str, warehouse: str
     """
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
-    payload = ["status", "location_id", "serial_number"]
-    name = f"device_registry_history_{source_tag(source_dir)}"
-    history = wh.read("dds", name) if wh.exists("dds", name) else None
-    if history is not None:
-        history = wh.write(history, "staging", f"{name}__prev")
-    versions = incremental.snapshot_scd2(history, read_table(spark, source_dir, "device_registry"),
-                                         key="device_id", updated_at="updated_at", payload=payload)
-    return wh.write(versions, "dds", name, cluster_by=["device_id"])
+    return maintenance.merge_history(
+        wh, "dds", f"device_registry_history_{source_tag(source_dir)}", read_table(spark, source_dir, "device_registry"),
+        key="device_id", payload=["status", "location_id", "serial_number"])
 
 
-def _store_monthly(wh: Warehouse, df: DataFrame, table: tuple[str, str], sort_by=("timestamp",)) -> DataFrame:
+def store_monthly(wh: Warehouse, df: DataFrame, table: tuple[str, str], sort_by=("timestamp",)) -> DataFrame:
+    """Store a feed by month, as the upkeep jobs expect it."""
     stored = df.withColumn(MONTH, partition_value("timestamp", "monthly"))
     return maintenance.store_table(wh, stored, *table, partition_by=[MONTH], sort_by=list(sort_by))
 
 
-def delete_where(spark: SparkSession, source_dir: str, predicate: str = "price_eur_mwh < 0",
-                 warehouse: str | None = None) -> DataFrame:
-    """Store the market table by month, then delete rows matching a predicate,
-    rewriting only months that hold such rows."""
-    ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    stored = _store_monthly(wh, read_table(spark, source_dir, "market_data"), STORED_MARKET)
-    out = maintenance.delete_where(wh, *STORED_MARKET, predicate, MONTH)
-    return out.select(*[c for c in stored.columns if c != MONTH])
-
-
-def update_where(spark: SparkSession, source_dir: str, predicate: str = "price_eur_mwh > 1000",
-                 warehouse: str | None = None) -> DataFrame:
-    """Store the market table by month, then swap price and volume where the
-    predicate holds (both assignments read the old row)."""
-    ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    stored = _store_monthly(wh, read_table(spark, source_dir, "market_data"), STORED_MARKET)
-    out = maintenance.update_where(wh, *STORED_MARKET, {"price_eur_mwh": "volume_mwh", "volume_mwh": "price_eur_mwh"},
-                                   predicate, MONTH, partition_value("timestamp", "monthly"))
-    return out.select(*[c for c in stored.columns if c != MONTH])
+def upkeep_run(wh: Warehouse, layer: str = "warehouse", days_to_keep: int = 90, as_of=DEFAULT_AS_OF,
+               tables: Mapping[str, Sequence[str]] = FEED_TABLES) -> DataFrame:
+    """Regular upkeep of stored monthly feed tables: drops months that ended before
+    the cutoff, for every later reader, and puts small files of the others together.
+    Returns the rows of each table and month before and after."""
+    reports = [
+        maintenance.upkeep_table(wh, layer, name, MONTH, sort_by, days_to_keep, as_of).select(F.lit(name).alias("table_name"), "*")
+        for name, sort_by in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def evolve_schema(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -217,29 +174,6 @@ def evolve_schema(spark: SparkSession, source_dir: str, warehouse: str | None =
     return wh.write(evolved, *STORED_RIVER)
 
 
-def apply_retention(spark: SparkSession, source_dir: str, days_to_keep: int = 90, as_of=DEFAULT_AS_OF,
-                    warehouse: str | None = None) -> DataFrame:
-    """Store readings by month, then drop every month that ended before the
-    retention cutoff; kept months are not rewritten."""
-    ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    stored = _store_monthly(wh, read_table(spark, source_dir, "energy_consumption_raw"), STORED_READINGS)
-    out = maintenance.apply_retention(wh, *STORED_READINGS, MONTH, days_to_keep, as_of)
-    return out.select(*[c for c in stored.columns if c != MONTH])
-
-
-def compact_table(spark: SparkSession, source_dir: str, partition: str | None = None,
-                  warehouse: str | None = None) -> DataFrame:
-    """Store the river feed by month as landed (many small files per month),
-    then compact the months into few files sorted by time and plant."""
-    ensure_utc(spark)
-    wh = Warehouse(spark, warehouse)
-    river = read_table(spark, source_dir, "river_flow").withColumn(MONTH, partition_value("timestamp", "monthly"))
-    stored = wh.write(river.repartition(32), *STORED_RIVER, partition_by=[MONTH])
-    out = maintenance.compact_table(wh, *STORED_RIVER, MONTH, ["timestamp", "ges_name"], partition)
-    return out.select(*[c for c in stored.columns if c != MONTH])
-
-
 BACKUP_TABLES = ("energy_consumption_raw", "river_flow", "market_data", "dq_test_summary")
 
 

@@ -142,3 +142,61 @@ def test_evolve_schema_layout_and_rounding(spark):
     vals = [r["water_level_m"] for r in out.collect()]
     # Ties round half away from zero on the shortest decimal form of the value.
     assert vals[1] is None and str(vals[0]) == "1.01" and str(vals[2]) == "-2.68"
+
+
+def test_deletes_add_up(spark, tmp_path):
+    wh = _stored(spark, str(tmp_path))
+    maintenance.delete_where(wh, "w", "market", "price_eur_mwh < 0", "m")
+    out = maintenance.delete_where(wh, "w", "market", "price_eur_mwh > 1000", "m")
+    assert sorted(r["price_eur_mwh"] or 0 for r in out.collect()) == [0, 0, 5.0]
+
+
+def test_covered_partitions_without_rows_are_dropped(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, m string"), "w", "t", partition_by=["m"])
+    out = maintenance.replace_partitions(wh, "w", "t", spark.createDataFrame([(9, "a")], "k int, m string"), "m", covered=["a", "b"])
+    assert sorted(r["k"] for r in out.collect()) == [3, 9]
+
+
+def test_each_partition_gets_the_files_that_it_needs(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = spark.range(20_000).select(F.rand(1).alias("v"), F.when(F.col("id") < 400, "a").when(F.col("id") < 800, "b").otherwise("c").alias("m"))
+    wh.write(rows.repartition(6), "w", "t", partition_by=["m"])
+    files = lambda m: sorted(p for p, _ in wh.data_files("w", "t") if f"m={m}" in p)
+    others = files("a") + files("c")
+    maintenance.compact_table(wh, "w", "t", "m", ["v"], partition="b", target_file_bytes=40_000)
+    assert files("a") + files("c") == others and len(files("b")) == 1
+    done = files("b")
+    maintenance.compact_table(wh, "w", "t", "m", ["v"], target_file_bytes=40_000, only_scattered=True)
+    assert files("b") == done and len(files("a")) == 1 and 2 <= len(files("c")) <= 6
+    assert wh.read("w", "t").count() == 20_000
+
+
+def test_upkeep_run_reports_each_month(spark, tmp_path):
+    from gridlayers.plans.operations import store_monthly, upkeep_run
+
+    wh = Warehouse(spark, str(tmp_path))
+    store_monthly(wh, spark.createDataFrame(MARKET, SCHEMAS["market_data"]), ("w", "market"))
+    run = lambda: sorted((tuple(r) for r in upkeep_run(wh, "w", 30, "2024-03-15 00:00:00", {"market": ["timestamp"]}).collect()), key=str)
+    feb, mar = dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+    kept = [("market", feb, 1, 1), ("market", mar, 2, 2), ("market", None, 1, 1)]
+    assert run() == sorted([*kept, ("market", dt.date(2024, 1, 1), 2, 0)], key=str)
+    assert run() == sorted(kept, key=str)
+    assert Warehouse(spark, str(tmp_path)).read("w", "market").count() == 4
+
+
+def test_history_rewrites_only_parts_with_changes(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    schema = "id long, updated_at timestamp, status string"
+    merge = lambda rows: maintenance.merge_history(wh, "dds", "h", spark.createDataFrame(rows, schema), "id", payload=["status"], parts=8)
+    days = lambda *d: [D(2024, 1, i) for i in d]
+    first = [(k, day, f"s{day.day}") for k in range(40) for day in days(1, 5)] + [(3, None, "x")]
+    assert merge(first).count() == 80
+    files = {p for p, _ in wh.data_files("dds", "h")}
+    assert merge(first).count() == 80 and {p for p, _ in wh.data_files("dds", "h")} == files
+    got = merge([(7, D(2024, 1, 3), "late"), (7, D(2024, 1, 9), "new"), (7, D(2024, 1, 5), "known")])
+    versions = [(r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["status"]) for r in got.where("id = 7").orderBy("valid_from").collect()]
+    assert versions == [(1, 3, "s1"), (3, 5, "late"), (5, 9, "s5"), (9, None, "new")]
+    assert got.count() == 82 and got.where("is_current").count() == 40
+    left = {p for p, _ in wh.data_files("dds", "h")} & files
+    assert len(left) == len(files) - 1
