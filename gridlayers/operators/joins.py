@@ -3,7 +3,7 @@
 A dimension is broadcast only after counting it against a row bound; the count
 stops early (``limit(bound + 1)``), so checking a huge dimension costs little.
 Above the bound the join is a shuffle join that deals the rows of frequent keys
-over many tasks.
+over many tasks.  :func:`asof_join` finds the newest row at or before a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -89,3 +89,42 @@ def join_spreading_frequent_keys(
     right = dim.join(frequent, keys, "left").withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
     return left.join(right, [*keys, "_part"], how).drop("_part")
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+              stretch: int = 3600) -> DataFrame:
+    """Adds to each left row the newest row of ``right`` at or before its time.
+
+    ``right`` has one row for each combination of ``keys`` and ``right_time``; its
+    columns other than ``keys`` are added, null where nothing is old enough or the
+    left row has no time or key.  Left rows are never dropped or repeated.
+
+    Both sides are dealt by keys and stretches of ``stretch`` seconds and sorted
+    together there, so a key with very many rows is split by time.  What is in
+    force when a stretch begins comes from a summary with a row for each key and
+    stretch.
+    """
+    keys, added = list(keys), [c for c in right.columns if c not in keys]
+
+    def number(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(stretch * 1_000_000))
+
+    # Rows without a time match nothing; they are dealt over numbers of their own.
+    no_time = -1 - F.pmod(F.xxhash64(*left.columns), F.lit(KEY_PIECES))
+    rows = left.select(*keys, F.coalesce(number(left_time), no_time).alias("_stretch"), F.col(left_time).alias("_time"),
+                       F.struct(*left.columns).alias("_left"))
+    known = right.dropna(subset=[*keys, right_time])
+    known = known.select(*keys, number(right_time).alias("_stretch"), F.col(right_time).alias("_time"), F.struct(*added).alias("_right"))
+
+    so_far = Window.partitionBy(*keys, "_stretch").orderBy("_time", F.col("_left").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = rows.unionByName(known, allowMissingColumns=True).withColumn(
+        "_found", F.last("_right", ignorenulls=True).over(so_far)).where(F.col("_left").isNotNull())
+
+    newest = known.groupBy(*keys, "_stretch").agg(F.max_by("_right", "_time").alias("_newest"))
+    stretches = rows.select(*keys, "_stretch").distinct().unionByName(newest, allowMissingColumns=True)
+    stretches = stretches.groupBy(*keys, "_stretch").agg(F.first("_newest", ignorenulls=True).alias("_newest"))
+    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = stretches.select(*keys, "_stretch", F.last("_newest", ignorenulls=True).over(before).alias("_earlier"))
+    match = F.when(F.col("_time").isNotNull(), F.coalesce("_found", "_earlier"))
+    return within.join(carried.where(F.col("_earlier").isNotNull()), [*keys, "_stretch"], "left").select(
+        "_left.*", match.alias("_match")).select(*left.columns, "_match.*")

@@ -23,7 +23,7 @@ from gridlayers.functions.columns import (
     season,
     time_period,
 )
-from gridlayers.operators.joins import join_dimension
+from gridlayers.operators.joins import asof_join, join_dimension
 
 # Anomaly labels counted by the marts: (output prefix, label column, label).
 ANOMALY_COUNTS = [
@@ -375,3 +375,39 @@ def daily_counts_on_spine(df: DataFrame, ts: str, start: str, end: str) -> DataF
     return spine.join(F.broadcast(counts), "date", "left").select(
         "date", F.coalesce("reading_count", F.lit(0).cast("bigint")).alias("reading_count")
     )
+
+
+#: Prices in EUR/MWh that can be real.
+PRICE_RANGE = (0, 10_000)
+
+
+def zone_prices(market: DataFrame, zone: str) -> DataFrame:
+    """One price for each time of a trading zone: the mean of its distinct plausible
+    prices, so that repeated rows change nothing: (priced_at, price_eur_mwh)."""
+    price = F.col("price_eur_mwh")
+    known = market.where((F.col("trading_zone") == zone) & price.between(*PRICE_RANGE) & ~F.isnan(price))
+    return known.select(F.col("timestamp").alias("priced_at"), price).distinct().groupBy("priced_at").agg(
+        F.avg(price).alias("price_eur_mwh"))
+
+
+def energy_cost_daily(readings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per date, device and location: readings, energy, readings without a price and
+    the cost of the others, each at the latest price at or before its time."""
+    rows = readings.select("device_id", "location_id", "timestamp", "energy_kwh")
+    # There is one price series for all devices, so stretches of time are short.
+    priced = asof_join(rows, prices, [], "timestamp", "priced_at", stretch=600)
+    return priced.groupBy(F.to_date("timestamp").alias("date"), "device_id", "location_id").agg(
+        F.count(F.lit(1)).alias("measurements_count"), F.sum("energy_kwh").alias("total_energy_kwh"),
+        F.count_if(F.col("price_eur_mwh").isNull()).alias("unpriced_count"),
+        F.sum(F.col("energy_kwh") / 1000 * F.col("price_eur_mwh")).alias("cost_eur"))
+
+
+def energy_by_version(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Readings of each device by the version of its registry entry that was valid at
+    their time; those before the first version, or of unknown devices, have none."""
+    rows = readings.select("device_id", "timestamp", "energy_kwh", "power_factor")
+    dated = asof_join(rows, versions.select("device_id", "valid_from", "valid_to", "status"), ["device_id"], "timestamp", "valid_from")
+    return dated.groupBy("device_id", "valid_from", "valid_to", "status").agg(
+        F.count(F.lit(1)).alias("measurements_count"), F.sum("energy_kwh").alias("total_energy_kwh"),
+        F.avg("power_factor").alias("avg_power_factor"), F.min("timestamp").alias("first_measurement"),
+        F.max("timestamp").alias("last_measurement"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlayers.operators import layers, marts
 from gridlayers.operators.filters import filter_recent, time_buckets
+from gridlayers.operators.incremental import snapshot_scd2
 from gridlayers.operators.maintenance import content_hash
 from gridlayers.operators.reading_losses import reading_gaps, rejected_readings
 from gridlayers.session import DEFAULT_AS_OF, ensure_utc
@@ -279,6 +280,17 @@ SELECT date_key, region, city, country, device_type, time_period, season, active
 FROM a
 """
 
+ENERGY_COST_DAILY_SQL = f"""
+WITH r AS ({ODS_READINGS_SQL}),
+p AS (SELECT "timestamp" AS priced_at, avg(DISTINCT price_eur_mwh) AS price FROM market_data
+      WHERE trading_zone = 'NW-EU' AND price_eur_mwh BETWEEN 0 AND 10000 AND "timestamp" IS NOT NULL GROUP BY 1)
+SELECT CAST(r."timestamp" AS DATE) AS date, r.device_id, r.location_id, count(*) AS measurements_count,
+       sum(energy_kwh) AS total_energy_kwh, count(*) - count(price) AS unpriced_count,
+       sum(energy_kwh / 1000 * price) AS cost_eur
+FROM r ASOF LEFT JOIN p ON r."timestamp" >= p.priced_at
+GROUP BY ALL
+"""
+
 READINGS_PARTITIONED_WRITE_SQL = """
 SELECT *, strftime("timestamp", '%Y-%m') AS partition_value FROM energy_consumption_raw
 """
@@ -639,3 +651,18 @@ def readings_time_bucket(spark: SparkSession, source_dir: str,
         F.struct(F.lit(i).alias("interval"), *(c.alias(name) for name, c in time_buckets("timestamp", i).items())) for i in intervals))
     return readings.select("device_id", "timestamp", "energy_kwh", F.explode(buckets).alias("b")).select(
         "b.interval", "device_id", "timestamp", "energy_kwh", "b.bucket_hour", "b.bucket_day", "b.bucket_month")
+
+
+def energy_cost_daily(spark: SparkSession, source_dir: str, zone: str = "NW-EU", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily cost of validated readings per device and location, each reading priced
+    at its time by one zone's market price."""
+    ensure_utc(spark)
+    return marts.energy_cost_daily(validated_readings(spark, source_dir, as_of),
+                                   marts.zone_prices(read_table(spark, source_dir, "market_data"), zone))
+
+
+def energy_by_registry_version(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Validated consumption before and after each change of a device's registry entry."""
+    ensure_utc(spark)
+    versions = snapshot_scd2(None, read_table(spark, source_dir, "device_registry"), "device_id", payload=["status"])
+    return marts.energy_by_version(validated_readings(spark, source_dir, as_of), versions)
