@@ -4,6 +4,8 @@ for topics; CSV loads of the location catalogue."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,13 @@ def publish_clean_river(wh: Warehouse, river: DataFrame, as_of=DEFAULT_AS_OF) ->
                     sort_by=["timestamp", "ges_name"]).drop("month")
 
 
+def publish_clean_market(wh: Warehouse, market: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the clean market table, partitioned by month of event time."""
+    clean = dedup.dedup_market_data(market, as_of).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
+    return wh.write(clean, *CLEAN_MARKET, partition_by=["month"], cluster_by=[],
+                    sort_by=["timestamp", "trading_zone"]).drop("month")
+
+
 def river_flow_dedup_run(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                          warehouse: str | None = None) -> DataFrame:
     """Scheduled dedup of the landed river feed.
@@ -114,9 +123,7 @@ def market_data_dedup_run(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     ensure_utc(spark)
     wh = Warehouse(spark, warehouse)
     market = read_table(spark, source_dir, "market_data")
-    clean = dedup.dedup_market_data(market, as_of).withColumn("month", F.date_format("timestamp", "yyyy-MM"))
-    clean = wh.write(clean, *CLEAN_MARKET, partition_by=["month"], cluster_by=[],
-                     sort_by=["timestamp", "trading_zone"]).drop("month")
+    clean = publish_clean_market(wh, market, as_of)
     dedup.market_data_view(clean).createOrReplaceTempView("dds_market_data_view")
     if dedup.duplicate_keys(clean, dedup.MARKET_KEYS).limit(1).count():
         raise AssertionError("duplicate keys remain in the clean market table")
@@ -124,32 +131,42 @@ def market_data_dedup_run(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
 
 
 def merge_river_batch(wh: Warehouse, batch: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Merge a batch of landed river rows into the clean table.
+    """Merge a batch of landed river rows into the clean table (see :func:`merge_feed_batch`)."""
+    return merge_feed_batch(wh, CLEAN_RIVER, batch, dedup.RIVER_KEYS, dedup.RIVER_PAYLOAD, ["timestamp", "ges_name"], as_of)
+
+
+def merge_market_batch(wh: Warehouse, batch: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge a batch of landed market rows into the clean table (see :func:`merge_feed_batch`)."""
+    return merge_feed_batch(wh, CLEAN_MARKET, batch, dedup.MARKET_KEYS, dedup.MARKET_PAYLOAD, ["timestamp", "trading_zone"], as_of)
+
+
+def merge_feed_batch(wh: Warehouse, table: tuple[str, str], batch: DataFrame, keys: Sequence[str], payload: Sequence[str],
+                     sort_by: Sequence[str], as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge a batch of landed feed rows into a clean table.
 
     One row is added for each batch key not yet clean; clean rows never
     change.  Only months that gain rows are rewritten: their current rows and
     the new ones are staged, then swapped in by dynamic partition overwrite.
     Returns the clean table after the merge.
     """
-    stored = wh.read(*CLEAN_RIVER)
+    stored = wh.read(*table)
     # The time is part of the key, so only the batch's months can hold its keys.
     touched = batch.where(F.col("timestamp").isNotNull()).select(F.date_format("timestamp", "yyyy-MM").alias("month"))
     touched = [r["month"] for r in touched.distinct().collect()]
     if not touched:
         return stored.drop("month")
-    fresh = dedup.merge_new_keys(stored.where(F.col("month").isin(*touched)), batch, dedup.RIVER_KEYS, dedup.RIVER_PAYLOAD)
-    fresh = fresh.select(*dedup.RIVER_KEYS, *dedup.RIVER_PAYLOAD, as_of_ts(as_of).alias("inserted_at"),
+    fresh = dedup.merge_new_keys(stored.where(F.col("month").isin(*touched)), batch, keys, payload)
+    fresh = fresh.select(*keys, *payload, as_of_ts(as_of).alias("inserted_at"),
                          F.lit(dedup.CLEAN_SOURCE).alias("source"), F.date_format("timestamp", "yyyy-MM").alias("month"))
-    fresh = wh.write(fresh, "staging", "dds_river_flow_clean__new")
+    fresh = wh.write(fresh, "staging", f"{table[1]}__new")
     months = [r[0] for r in fresh.select("month").distinct().collect()]
     if not months:
         return stored.drop("month")
     current = stored.where(F.col("month").isin(*months))
     staged = wh.write(current.unionByName(fresh.select(*current.columns)), "staging",
-                      "dds_river_flow_clean__merge", partition_by=["month"], cluster_by=[])
-    wh.write(staged, *CLEAN_RIVER, partition_by=["month"], cluster_by=[], sort_by=["timestamp", "ges_name"],
-             dynamic=True)
-    return wh.read(*CLEAN_RIVER).drop("month")
+                      f"{table[1]}__merge", partition_by=["month"], cluster_by=[])
+    wh.write(staged, *table, partition_by=["month"], cluster_by=[], sort_by=sort_by, dynamic=True)
+    return wh.read(*table).drop("month")
 
 
 def feed_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -335,7 +335,8 @@ ODS_TABLES = {"readings": "ods_energy_consumption", "devices": "ods_devices", "l
 DDS_TABLE = ("dds", "dds_energy_consumption")
 
 
-def _clean(kind: str, raw: DataFrame, as_of) -> DataFrame:
+def validated(kind: str, raw: DataFrame, as_of) -> DataFrame:
+    """Validated rows of a stamped table of this kind."""
     if kind == "readings":
         return layers.clean_readings(raw)
     if kind == "devices":
@@ -355,10 +356,10 @@ def publish_raw_and_ods_frames(wh: Warehouse, frames: dict[str, DataFrame], as_o
         raw, ods = BatchTable(wh, "raw", RAW_TABLES[kind]), BatchTable(wh, "ods", ODS_TABLES[kind])
         stamped = layers.stamp_raw(landed, as_of)
         if batch is None:
-            out[kind] = ods.replace(_clean(kind, raw.replace(stamped), as_of))
+            out[kind] = ods.replace(validated(kind, raw.replace(stamped), as_of))
         else:
             raw.put(stamped, batch)
-            out[kind] = _clean(kind, stamped, as_of)
+            out[kind] = validated(kind, stamped, as_of)
             ods.put(out[kind], batch)
     return out
 

@@ -149,5 +149,14 @@ class LoadLedger:
     def is_finished(self, number: int) -> bool:
         return self.finished.has(number)
 
+    def unfinished(self) -> list[str]:
+        """Deliveries whose load stopped halfway."""
+        if not self.started._description()["batches"]:
+            return []
+        started = self.started.read()
+        if self.finished._description()["batches"]:
+            started = started.join(self.finished.read().select("batch"), "batch", "left_anti")
+        return [r["load"] for r in started.select("load").collect()]
+
     def finish(self, load: str, number: int) -> None:
         self.finished.put(self._entry(load, number), number)
