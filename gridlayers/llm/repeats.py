@@ -4,10 +4,11 @@ A repeated passage is a string of at least ``length`` bytes that also starts
 elsewhere.  No machine could sort all suffixes of a large corpus, so the corpus
 is first split by content: every string of ``length`` bytes belongs to the
 anchor with the least hash in it.  Equal strings have equal anchors, so each
-anchor's strings can be compared on their own.  There they are ranked as in a
-suffix array, which puts equal strings side by side in text order: all but the
-first occurred before.  Anchors with too many different surroundings for
-one task are replaced by longer ones.
+anchor's strings can be compared on their own.  There a suffix array is built of
+those that may repeat.  The longest earlier match of a string is next to it in
+suffix order once all later strings are passed over, and so is the longest later
+one: the previous and next smaller or greater positions give both.  Anchors with
+too many different surroundings for one task are replaced by longer ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from base64 import b64encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,8 +31,9 @@ LENGTH = 400
 #: The fewest words of a long passage: over 50.
 WORDS = 51
 #: What words are, and the bytes of the names that stand for them where passages
-#: are measured in words.
-WORD, NAME = re.compile(rb"[^\x20\x09-\x0D]+"), 8
+#: are measured in words.  Longer words than ``LONG_WORD`` bytes stand for themselves,
+#: as text without spaces has few words.
+WORD, NAME, LONG_WORD = re.compile(rb"[^\x20\x09-\x0D]+"), 8, 64
 #: Bytes that an anchor's hash covers.
 ANCHOR = 64
 TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 18, 2_000
@@ -39,6 +41,12 @@ TEXT_TOGETHER, SEGMENTS_TOGETHER = 1 << 18, 2_000
 PARTS = 8
 
 
+def string_hashes(letters: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    sums = np.r_[np.uint64(0), np.cumsum((letters + np.uint64(1)) * powers(BASE, len(letters) - 1), dtype=np.uint64)]
+    return mixed((sums[size:] - sums[:-size]) * powers(INVERSE, len(letters) - size))
+
+
 def anchors_of(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of ``length`` bytes with the same anchor.
 
@@ -50,8 +58,7 @@ def anchors_of(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray,
         return none
     letters = np.frombuffer(data, np.uint8)
     size = min(ANCHOR, length)
-    sums = np.r_[np.uint64(0), np.cumsum((letters + np.uint64(1)) * powers(BASE, len(letters) - 1), dtype=np.uint64)]
-    hashes = mixed((sums[size:] - sums[:-size]) * powers(INVERSE, len(letters) - size))
+    hashes = string_hashes(letters, size)
     # The least hash in each string, the last one of equals: hash above, place below.
     places = np.arange(len(hashes), dtype=np.uint64)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | (np.uint64(0xFFFFFFFF) - places)
@@ -94,6 +101,32 @@ def suffix_ranks(letters: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """Index of the last smaller value before each one, -1 if there is none."""
+    found = np.arange(-1, len(values) - 1)
+    left = np.flatnonzero((found >= 0) & (values[found] > values))
+    while len(left):
+        # Whatever lies between a value and where it points is greater than it.
+        found[left] = found[found[left]]
+        left = left[(found[left] >= 0) & (values[found[left]] > values[left])]
+    return found
+
+
+def has_previous_factor(ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each string equals one at an earlier place.
+
+    ``ranks`` and ``places`` are in suffix order.  Of all earlier places, the
+    longest match is the nearest one before or after in that order, so its length
+    is all of the string's if either has the same rank.
+    """
+    before = nearest_smaller(places)
+    after = len(places) - 1 - nearest_smaller(places[::-1])[::-1]
+    found = (before >= 0) & (ranks[before] == ranks)
+    inside = after < len(places)
+    found[inside] |= ranks[after[inside]] == ranks[inside]
+    return found
+
+
 def repeated_strings(texts: list[bytes], counts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Starts of strings in ``texts`` that match an earlier or a later one.
 
@@ -101,18 +134,26 @@ def repeated_strings(texts: list[bytes], counts: np.ndarray, length: int) -> tup
     the start in it of every string, and whether an equal one starts before and
     after it.
     """
-    letters = np.frombuffer(b"".join(texts), np.uint8)
-    begin = np.cumsum([0] + [len(t) for t in texts[:-1]])
     text = np.repeat(np.arange(len(texts)), counts)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ranks = suffix_ranks(letters, length)[begin[text] + inside]
-    # Ties stay in text order, so an equal string that occurred before is the
-    # one just before it.
-    order = np.argsort(ranks, kind="stable")
-    equal = ranks[order][1:] == ranks[order][:-1]
     before, after = np.zeros(len(text), bool), np.zeros(len(text), bool)
-    before[order[1:]] = equal
-    after[order[:-1]] = equal
+    sizes = np.array([len(t) for t in texts])
+    begin = np.cumsum(sizes) - sizes
+    # Strings whose hash occurs once need no place in the suffix array.
+    hashes = string_hashes(np.frombuffer(b"".join(texts), np.uint8), length)[begin[text] + inside]
+    by_hash = np.argsort(hashes)
+    equal = hashes[by_hash][1:] == hashes[by_hash][:-1]
+    again = np.zeros(len(text), bool)
+    again[by_hash] = np.r_[False, equal] | np.r_[equal, False]
+    left = np.flatnonzero(again)
+    if not len(left):
+        return text, inside, before, after
+    kept = np.unique(text[left])
+    begin[kept] = np.cumsum(sizes[kept]) - sizes[kept]
+    ranks = suffix_ranks(np.frombuffer(b"".join(texts[t] for t in kept), np.uint8), length)[begin[text[left]] + inside[left]]
+    order = np.argsort(ranks, kind="stable")
+    before[left[order]] = has_previous_factor(ranks[order], order)
+    after[left[order]] = has_previous_factor(ranks[order], -order)
     return text, inside, before, after
 
 
@@ -192,7 +233,8 @@ def _with_kinds(docs: DataFrame, kinds: DataFrame) -> DataFrame:
                           F.struct("anchor", "segment", "first.start", "first.strings", "first.back").alias("s"))
     wanted = wanted.groupBy("_id", "_hash").agg(F.collect_list("s").alias("wanted"))
     same = F.col("id").eqNullSafe(F.col("_id")) & F.col("hash").eqNullSafe(F.col("_hash"))
-    return docs.join(wanted, same).select("id", "hash", "text", "wanted")
+    # How many segments there are is not bounded, so they are never broadcast.
+    return docs.join(wanted.hint("merge"), same).select("id", "hash", "text", "wanted")
 
 
 def _divided(docs: DataFrame, kinds: DataFrame, length: int, width: int, columns: str) -> DataFrame:
@@ -254,58 +296,77 @@ def _compared(docs: DataFrame, kinds: DataFrame, length: int, keep_first: bool)
     return staged(pieces.groupBy("group").applyInPandas(compare, f"id {id_type}, hash long, from int, to int"), "compared")
 
 
-def word_names(text: str | None) -> str:
-    """The text's words as names of ``NAME`` bytes, without anything between."""
-    words = WORD.findall((text or "").encode("utf-8", "replace"))
-    names = {w: b64encode(hashlib.blake2b(w, digest_size=NAME * 3 // 4).digest()) for w in set(words)}
-    return b"".join([names[w] for w in words]).decode()
+def word_names(text: str | None) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text's words as names of ``NAME`` bytes, without anything between, and
+    where each word is in the text's bytes.  Long words stand for themselves."""
+    data = (text or "").encode("utf-8", "replace")
+    places = [m.span() for m in WORD.finditer(data)]
+    words = [data[a:b] for a, b in places]
+    names = {w: w if len(w) > LONG_WORD else b64encode(hashlib.blake2b(w, digest_size=NAME * 3 // 4).digest()) for w in set(words)}
+    return b"".join([names[w] for w in words]), places
 
 
-def spans_of_words(data: bytes, spans, words: int) -> list[dict[str, int]]:
-    """Where ``data`` has the words whose names the spans cover.
+def spans_of_words(text: str, spans, words: int) -> list[dict[str, int]]:
+    """Where the text's bytes have the words whose names the spans cover.
 
-    A span may reach into the names next to it, which can begin or end alike.
+    A span may reach into the names next to it, which can begin or end alike; of
+    words that stand for themselves, it can cover a part.
     """
-    if spans is None or not len(spans):
-        return []
-    places = [m.span() for m in WORD.finditer(data)]
-    whole = [(-(-s["from"] // NAME), s["to"] // NAME) for s in spans]
-    return [{"from": places[a][0], "to": places[b - 1][1]} for a, b in whole if b - a >= words]
-
-
-def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool, words: int | None = None) -> DataFrame:
-    """``docs`` with spans, and word_spans in the words' names if ``words`` is given."""
+    _, places = word_names(text)
+    sizes = np.array([b - a if b - a > LONG_WORD else NAME for a, b in places])
+    ends = np.cumsum(sizes)
+    found = []
+    for span in spans:
+        first, last = np.searchsorted(ends, span["from"], "right"), np.searchsorted(ends, span["to"] - 1, "right")
+        begin, end = span["from"] - (ends[first] - sizes[first]), span["to"] - (ends[last] - sizes[last])
+        size = span["to"] - span["from"]
+        if begin and sizes[first] == NAME:
+            size, first, begin = size - (NAME - begin), first + 1, 0
+        if end < sizes[last] and sizes[last] == NAME:
+            size, last = size - end, last - 1
+            end = sizes[last]
+        if size >= words * NAME:
+            whole = end == sizes[last]
+            found.append({"from": places[first][0] + int(begin), "to": places[last][1] if whole else places[last][0] + int(end)})
+    return found
+
+
+def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool, named: bool = False) -> DataFrame:
+    """``docs`` with a column ``_spans``; if ``named``, in the names of their words."""
     @F.pandas_udf("string")
     def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([word_names(t) for t in batch], dtype=object)
+            yield pd.Series([word_names(t)[0].decode("utf-8", "replace") for t in batch], dtype=object)
 
     docs = docs.withColumn("_hash", F.xxhash64("text"))
-    texts = docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), "text")
+    texts = docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), names("text").alias("text") if named else "text")
     spans = repeated_spans(texts, length, keep_first)
-    found = ["spans"]
-    if words:
-        named = repeated_spans(texts.withColumn("text", names("text")), words * NAME, keep_first)
-        found.append("word_spans")
-        spans = (
-            spans.unionByName(named.withColumnRenamed("spans", "word_spans"), allowMissingColumns=True)
-            .groupBy("id", "hash").agg(*(F.first(c, ignorenulls=True).alias(c) for c in found))
-        )
     same: Column = F.col(key).eqNullSafe(F.col("_id")) & F.col("_hash").eqNullSafe(F.col("_of"))
-    return docs.join(spans.select(F.col("id").alias("_id"), F.col("hash").alias("_of"), *found), same, "left")
+    spans = spans.select(F.col("id").alias("_id"), F.col("hash").alias("_of"), F.col("spans").alias("_spans"))
+    return docs.join(spans.hint("merge"), same, "left")
+
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
+def _joined(left: bytes, right: bytes) -> bytes:
+    """Two pieces of text that were apart, as words of their own."""
+    return left + b" " + right if left and right and not (left[-1:].isspace() or right[:1].isspace()) else left + right
 
 
 def cut_out(data: bytes, spans) -> tuple[bytes, int]:
     """``data`` without the spans, and how many runs of bytes they make."""
-    if spans is None or not len(spans):
-        return data, 0
-    kept, at, count = [], 0, 0
-    for a, b in sorted((s["from"], s["to"]) for s in spans):
-        if a > at or not count:
-            kept.append(data[at:a])
-            count += 1
-        at = max(at, b)
-    return b"".join([*kept, data[at:]]), count
+    gone = merged((s["from"], s["to"]) for s in (() if spans is None else spans))
+    bounds = [0, *(place for span in gone for place in span), len(data)]
+    return b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2])), len(gone)
 
 
 def removal_report(docs: DataFrame, key: str = "doc_id", length: int = LENGTH, keep_first: bool = False) -> DataFrame:
@@ -324,29 +385,34 @@ def removal_report(docs: DataFrame, key: str = "doc_id", length: int = LENGTH, k
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]).rename(columns={"id": key})
 
     kind = docs.schema[key].dataType.simpleString()
-    return _with_spans(docs.select(key, "text"), key, length, keep_first).select(key, "text", "spans").mapInPandas(
+    return _with_spans(docs.select(key, "text"), key, length, keep_first).select(key, "text", "_spans").mapInPandas(
         report, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH, words: int = WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", words: int = WORDS) -> DataFrame:
     """``docs`` with every repeated passage removed but for its first
-    occurrence, by ``key`` and place.  Letters cut in half go as a whole.
+    occurrence, by ``key`` and place.
 
-    A passage has at least ``words`` words, whatever white space is between
-    them, or ``length`` bytes, as text without spaces has few words.
+    A passage has at least ``words`` words, whatever white space is between them;
+    in words of over ``LONG_WORD`` bytes, ``NAME`` bytes count as one, and a part can
+    go.  Letters cut in half go as a whole, and a space takes the place of what is
+    cut out of a word.  A null text stays null, an empty table empty; rows with the
+    same ``key`` and text are one document and keep the same text.
     """
-    def left(text: str | None, spans, named) -> str | None:
-        if text is None or spans is None and named is None:
+    def left(text: str | None, spans) -> str | None:
+        if text is None or spans is None:
             return text
-        data = text.encode("utf-8", "replace")
-        return cut_out(data, [*(() if spans is None else spans), *spans_of_words(data, named, words)])[0].decode("utf-8", "ignore")
+        data, kept, at = text.encode("utf-8", "replace"), b"", 0
+        for a, b in merged((s["from"], s["to"]) for s in spans_of_words(text, spans, words)):
+            kept, at = _joined(kept, data[at:a]), b
+        return _joined(kept, data[at:]).decode("utf-8", "ignore")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["text"] = [left(*row) for row in zip(batch["text"], batch.pop("spans"), batch.pop("word_spans"))]
+            batch["text"] = [left(*row) for row in zip(batch["text"], batch.pop("_spans"))]
             yield batch
 
-    return _with_spans(docs, key, length, True, words).select(*docs.columns, "spans", "word_spans").mapInPandas(cut, docs.schema)
+    return _with_spans(docs, key, words * NAME, True, named=True).select(*docs.columns, "_spans").mapInPandas(cut, docs.schema)
 
 
 def repeats_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_near_documents_equal_brute_force(spark, words):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least))
 
 
+def test_nearest_smaller_values():
+    rng = random.Random(9)
+    for n in (0, 1, 2, 50, 400):
+        values = np.array(rng.sample(range(n), n) if n % 4 else range(n, 0, -1), int)
+        want = [next((j for j in range(i - 1, -1, -1) if values[j] < values[i]), -1) for i in range(n)]
+        assert repeats.nearest_smaller(values).tolist() == want
+
+
 @pytest.mark.parametrize("together", [2, 2000])
 def test_repeats_equal_brute_force(spark, words, monkeypatch, together):
     share_package(spark)
@@ -75,10 +83,11 @@ def test_repeats_equal_brute_force(spark, words, monkeypatch, together):
                 if seen[s] if keep_first else total[s] > 1:
                     gone.update(range(i, i + length))
                 seen[s] += 1
-            want.append(hashlib.sha256(bytes(b for i, b in enumerate(d) if i not in gone)).hexdigest())
+            want.append((len(want), len(d), len(gone), sum(i - 1 not in gone for i in gone),
+                         hashlib.sha256(bytes(b for i, b in enumerate(d) if i not in gone)).hexdigest()))
         df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
         got = repeats.removal_report(df, length=length, keep_first=keep_first).orderBy("doc_id").collect()
-        assert [r["kept_sha256"] for r in got] == want
+        assert list(map(tuple, got)) == want
 
 
 def test_pipeline_removes_passages_of_over_50_words(spark):
@@ -92,6 +101,16 @@ def test_pipeline_removes_passages_of_over_50_words(spark):
     assert [r["text"].split() for r in got] == want
 
 
+def test_passages_in_text_without_spaces(spark):
+    share_package(spark)
+    passage = "".join(random.Random(5).choices("abcdefgh", k=600))
+    rows = [(1, f"x{passage}", 7), (2, f"left{passage}right", 7), (3, f"left {passage} right", 7), (4, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    got = repeats.without_repeats(docs).orderBy("doc_id")
+    assert [r["text"] for r in got.collect()] == [f"x{passage}", "left right", "left  right", None]
+    assert got.columns == docs.columns
+
+
 def test_mix_reaches_its_targets(spark, words):
     share_package(spark)
     rng = random.Random(6)
