@@ -177,10 +177,10 @@ def _batches(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, at
 
 
-def _name(piece: bytes, back: int) -> bytes:
+def _name(piece: bytes, back: int) -> int:
     """Names the strings in ``piece``, the first of which has its anchor
-    ``back`` bytes after its start."""
-    return hashlib.blake2b(piece, digest_size=16, salt=back.to_bytes(4, "big")).digest()
+    ``back`` bytes after its start.  With the anchor's hash that makes 128 bits."""
+    return int.from_bytes(hashlib.blake2b(piece, digest_size=8, salt=back.to_bytes(4, "big")).digest(), "big", signed=True)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
@@ -191,7 +191,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     occurred before, by id and place; else any other occurrence counts.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-    columns = f"anchor long, segment binary, id {id_type}, hash long, start int, strings int, back int"
+    columns = f"anchor long, segment long, id {id_type}, hash long, start int, strings int, back int"
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -207,37 +207,62 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
                     "start": first - np.r_[0, ends][text], "strings": count, "back": at - first})
 
     segments = staged(docs.mapInPandas(find, columns), "segments")
-    where = F.struct("id", "hash", "start", "strings", "back")
-    found, width = [], length - min(ANCHOR, length) + 1
-    while True:
-        kinds = staged(segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")), "kinds")
-        shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
-        kinds = staged(kinds.join(shared.drop("total"), "anchor"), "shared-kinds")
+    where, width = F.struct("id", "hash", "start", "strings", "back"), length - min(ANCHOR, length) + 1
+
+    def spans_of_copies(segments: DataFrame, kinds: DataFrame) -> DataFrame:
         again = segments.join(kinds.where("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
         if keep_first:
             again = again.where(~where.eqNullSafe(F.col("first")))
-        found.append(again.select("id", "hash", F.col("start").alias("from"), (F.col("start") + F.col("strings") + length - 1).alias("to")))
-        found.append(_compared(docs, kinds.where(F.col("kinds").between(2, SEGMENTS_TOGETHER)), length, keep_first))
-        crowded = kinds.where(F.col("kinds") > SEGMENTS_TOGETHER)
+        return again.select("id", "hash", F.col("start").alias("from"), (F.col("start") + F.col("strings") + length - 1).alias("to"))
+
+    kinds = _shared_kinds(segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")))
+    found = [spans_of_copies(segments, kinds)]
+    pieces = staged(_with_data(docs, kinds.where("kinds > 1"), length, columns), "pieces")
+    while True:
+        found.append(_compared(pieces.where(F.col("kinds") <= SEGMENTS_TOGETHER), length, keep_first))
+        crowded = pieces.where(F.col("kinds") > SEGMENTS_TOGETHER)
         if crowded.isEmpty():
             break
         width = -(-width // PARTS)
-        segments = staged(_divided(docs, crowded, length, width, columns), "parts")
+        parts = staged(_divided(crowded, length, width, columns), "parts")
+        kinds = _shared_kinds(parts.groupBy("anchor", "segment").agg(
+            F.count(F.lit(1)).alias("n"), F.min(where).alias("first"), F.min_by("data", where).alias("data")))
+        found.append(spans_of_copies(parts.drop("data"), kinds))
+        pieces = kinds.where("kinds > 1").select("anchor", "segment", "kinds", "first.*", "data")
     spans = reduce(DataFrame.unionByName, found)
     return spans.groupBy("id", "hash").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
 
-def _with_kinds(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Documents with the segments that are the first of their kind, ``wanted``."""
+def _shared_kinds(kinds: DataFrame) -> DataFrame:
+    """Kinds of segments whose anchor occurs more than once, with the number of
+    ``kinds`` that it has."""
+    kinds = staged(kinds, "kinds")
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+    return staged(kinds.join(shared.drop("total"), "anchor"), "shared-kinds")
+
+
+def _with_data(docs: DataFrame, kinds: DataFrame, length: int, columns: str) -> DataFrame:
+    """The first segment of each kind with its bytes, ``data``."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for i, h, text, segments in batch.itertuples(index=False):
+                data = text.encode("utf-8", "replace")
+                rows += [(s["anchor"], s["segment"], i, h, s["start"], s["strings"], s["back"], s["kinds"],
+                          data[s["start"]:s["start"] + s["strings"] + length - 1]) for s in segments]
+            yield pd.DataFrame(rows, columns=["anchor", "segment", "id", "hash", "start", "strings", "back", "kinds", "data"])
+
     wanted = kinds.select(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"),
-                          F.struct("anchor", "segment", "first.start", "first.strings", "first.back").alias("s"))
+                          F.struct("anchor", "segment", "kinds", "first.start", "first.strings", "first.back").alias("s"))
     wanted = wanted.groupBy("_id", "_hash").agg(F.collect_list("s").alias("wanted"))
     same = F.col("id").eqNullSafe(F.col("_id")) & F.col("hash").eqNullSafe(F.col("_hash"))
     # How many segments there are is not bounded, so they are never broadcast.
-    return docs.join(wanted.hint("merge"), same).select("id", "hash", "text", "wanted")
+    with_text = docs.join(wanted.hint("merge"), same).select("id", "hash", "text", "wanted")
+    # Rows with the same id and text give the same segments.
+    return with_text.mapInPandas(cut, f"{columns}, kinds long, data binary")
 
 
-def _divided(docs: DataFrame, kinds: DataFrame, length: int, width: int, columns: str) -> DataFrame:
+def _divided(pieces: DataFrame, length: int, width: int, columns: str) -> DataFrame:
     """Segments of crowded anchors, cut into parts that have new, rarer anchors.
 
     A part holds the strings whose anchor lies in the same ``width`` places.
@@ -248,41 +273,25 @@ def _divided(docs: DataFrame, kinds: DataFrame, length: int, width: int, columns
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for i, h, text, segments in batch.itertuples(index=False):
-                data = text.encode("utf-8", "replace")
-                for s in segments:
-                    at, far = s["start"] + s["back"], s["back"]
-                    near = far - s["strings"] + 1
-                    for k in range(near // width, far // width + 1):
-                        back = min(far, k * width + width - 1)
-                        strings = back - max(near, k * width) + 1
-                        core = data[at - k * width:at - k * width + length - width + 1]
-                        anchor = int.from_bytes(_name(core, k)[:8], "big", signed=True)
-                        start = at - back
-                        rows.append((anchor, _name(data[start:start + strings + length - 1], back), i, h, start, strings, back))
-            yield pd.DataFrame(rows, columns=["anchor", "segment", "id", "hash", "start", "strings", "back"])
-
-    # Rows with the same id and text give the same parts.
-    return _with_kinds(docs, kinds).mapInPandas(cut, columns).distinct()
-
-
-def _compared(docs: DataFrame, kinds: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Repeated strings between different segments of the same anchor, at the
-    first place of each segment: (id, hash, from, to)."""
-    id_type = docs.schema["id"].dataType.simpleString()
-    groups = kinds.count() // SEGMENTS_TOGETHER + 1
+            for i, h, begin, strings, far, data in batch.itertuples(index=False):
+                near = far - strings + 1
+                for k in range(near // width, far // width + 1):
+                    back = min(far, k * width + width - 1)
+                    strings = back - max(near, k * width) + 1
+                    core = data[far - k * width:far - k * width + length - width + 1]
+                    part = data[far - back:far - back + strings + length - 1]
+                    rows.append((_name(core, k), _name(part, back), i, h, begin + far - back, strings, back, part))
+            yield pd.DataFrame(rows, columns=["anchor", "segment", "id", "hash", "start", "strings", "back", "data"])
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for i, h, text, segments in batch.itertuples(index=False):
-                data = text.encode("utf-8", "replace")
-                rows += [(s["anchor"] % groups, s["anchor"], s["segment"], i, h, s["start"], s["strings"],
-                          data[s["start"]:s["start"] + s["strings"] + length - 1]) for s in segments]
-            yield pd.DataFrame(rows, columns=["group", "anchor", "segment", "id", "hash", "start", "strings", "data"])
+    rows = pieces.dropDuplicates(["anchor", "segment"]).select("id", "hash", "start", "strings", "back", "data")
+    return rows.mapInPandas(cut, f"{columns}, data binary")
 
-    pieces = _with_kinds(docs, kinds).mapInPandas(
-        cut, f"group long, anchor long, segment binary, id {id_type}, hash long, start int, strings int, data binary")
+
+def _compared(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Repeated strings between different segments of the same anchor, at the
+    first place of each segment: (id, hash, from, to)."""
+    id_type = pieces.schema["id"].dataType.simpleString()
+    groups = pieces.count() // SEGMENTS_TOGETHER + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "segment"]).sort_values(["id", "hash", "start"], ignore_index=True)
@@ -293,7 +302,8 @@ def _compared(docs: DataFrame, kinds: DataFrame, length: int, keep_first: bool)
             "id": at["id"].to_numpy(), "hash": at["hash"].to_numpy(), "from": at["start"].to_numpy() + inside[first],
             "to": at["start"].to_numpy() + inside[last] + length})
 
-    return staged(pieces.groupBy("group").applyInPandas(compare, f"id {id_type}, hash long, from int, to int"), "compared")
+    grouped = pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group"))
+    return staged(grouped.applyInPandas(compare, f"id {id_type}, hash long, from int, to int"), "compared")
 
 
 def word_names(text: str | None) -> tuple[bytes, list[tuple[int, int]]]:
