@@ -30,7 +30,7 @@ NOT_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
 #: Characters of the first prefixes; each step makes them ``GROWTH`` times as long.
 PREFIX, GROWTH = 16, 4
 #: Texts that may share a prefix, and texts for each task.
-TEXTS_TOGETHER, TEXTS_A_TASK = 5_000, 20_000
+TEXTS_TOGETHER, TEXTS_A_TASK = 5_000, 5_000
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
 
 
