@@ -50,9 +50,17 @@ def share_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+#: Bytes of rows that go to Python at once: texts are long, and every core of an
+#: executor holds such a batch more than once.
+BATCH_BYTES = 16 << 20
+
+
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the corpus folder."""
     share_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
