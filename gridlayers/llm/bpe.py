@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlayers.llm.storage import corpus_table
+from gridlayers.llm.storage import corpus_table, return_free_memory
 
 #: Encoded words that a task remembers, twice: the newer and the older ones.
 REMEMBERED = 150_000
@@ -163,6 +163,7 @@ class WordBpe:
     def forget(self) -> None:
         """Free the remembered words; Spark keeps this process for later stages."""
         self.recent, self.older = {}, {}
+        return_free_memory()
 
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by a space, as for a vocabulary without a decoder."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from base64 import b64encode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -183,9 +183,16 @@ def _name(piece: bytes, back: int) -> int:
     return int.from_bytes(hashlib.blake2b(piece, digest_size=8, salt=back.to_bytes(4, "big")).digest(), "big", signed=True)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+def text_bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False,
+                   as_bytes: Callable[[str | None], bytes] = text_bytes) -> DataFrame:
     """Bytes of each document covered by repeated strings: (id, hash, spans).
 
+    ``as_bytes`` gives the bytes that stand for a text.
+
     ``docs`` has id, hash (of the text) and text; rows with the same id and text
     get the same spans.  With ``keep_first`` a string is repeated only if it
     occurred before, by id and place; else any other occurrence counts.
@@ -195,7 +202,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode("utf-8", "replace") for t in batch["text"]]
+            texts = [as_bytes(t) for t in batch["text"]]
             for a, b in _batches(texts):
                 data, ends = b"".join(texts[a:b]), np.cumsum([len(t) for t in texts[a:b]])
                 anchor, at, first, count = anchors_of(data, ends, length)
@@ -217,7 +224,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
 
     kinds = _shared_kinds(segments.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")))
     found = [spans_of_copies(segments, kinds)]
-    pieces = staged(_with_data(docs, kinds.where("kinds > 1"), length, columns), "pieces")
+    pieces = staged(_with_data(docs, kinds.where("kinds > 1"), length, columns, as_bytes), "pieces")
     while True:
         found.append(_compared(pieces.where(F.col("kinds") <= SEGMENTS_TOGETHER), length, keep_first))
         crowded = pieces.where(F.col("kinds") > SEGMENTS_TOGETHER)
@@ -241,13 +248,13 @@ def _shared_kinds(kinds: DataFrame) -> DataFrame:
     return staged(kinds.join(shared.drop("total"), "anchor"), "shared-kinds")
 
 
-def _with_data(docs: DataFrame, kinds: DataFrame, length: int, columns: str) -> DataFrame:
+def _with_data(docs: DataFrame, kinds: DataFrame, length: int, columns: str, as_bytes: Callable[[str | None], bytes]) -> DataFrame:
     """The first segment of each kind with its bytes, ``data``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for i, h, text, segments in batch.itertuples(index=False):
-                data = text.encode("utf-8", "replace")
+                data = as_bytes(text)
                 rows += [(s["anchor"], s["segment"], i, h, s["start"], s["strings"], s["back"], s["kinds"],
                           data[s["start"]:s["start"] + s["strings"] + length - 1]) for s in segments]
             yield pd.DataFrame(rows, columns=["anchor", "segment", "id", "hash", "start", "strings", "back", "kinds", "data"])
@@ -316,6 +323,10 @@ def word_names(text: str | None) -> tuple[bytes, list[tuple[int, int]]]:
     return b"".join([names[w] for w in words]), places
 
 
+def names_of_words(text: str | None) -> bytes:
+    return word_names(text)[0]
+
+
 def spans_of_words(text: str, spans, words: int) -> list[dict[str, int]]:
     """Where the text's bytes have the words whose names the spans cover.
 
@@ -343,14 +354,9 @@ def spans_of_words(text: str, spans, words: int) -> list[dict[str, int]]:
 
 def _with_spans(docs: DataFrame, key: str, length: int, keep_first: bool, named: bool = False) -> DataFrame:
     """``docs`` with a column ``_spans``; if ``named``, in the names of their words."""
-    @F.pandas_udf("string")
-    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([word_names(t)[0].decode("utf-8", "replace") for t in batch], dtype=object)
-
     docs = docs.withColumn("_hash", F.xxhash64("text"))
-    texts = docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), names("text").alias("text") if named else "text")
-    spans = repeated_spans(texts, length, keep_first)
+    texts = docs.select(F.col(key).alias("id"), F.col("_hash").alias("hash"), "text")
+    spans = repeated_spans(texts, length, keep_first, names_of_words if named else text_bytes)
     same: Column = F.col(key).eqNullSafe(F.col("_id")) & F.col("_hash").eqNullSafe(F.col("_of"))
     spans = spans.select(F.col("id").alias("_id"), F.col("hash").alias("_of"), F.col("spans").alias("_spans"))
     return docs.join(spans.hint("merge"), same, "left")

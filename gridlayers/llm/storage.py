@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -64,6 +65,17 @@ def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def return_free_memory() -> None:
+    """Give memory that this process has freed back to the machine.
+
+    Spark keeps Python processes for later stages, and the C library keeps what it
+    freed; only some C libraries can return it.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def row_key() -> Column:
     """Names a document by its doc_id and text, in the order of doc_id.
 
