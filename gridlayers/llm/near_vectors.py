@@ -40,11 +40,12 @@ class Quantiser:
         return codes.astype(np.uint8), np.sqrt(((rest - coded) ** 2).sum(1))
 
     def distances(self, rest: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distance of every row of ``rest`` to every coded row."""
-        total = np.zeros((len(rest), len(codes)), np.float32)
+        """Distance of every coded row to every row of ``rest``."""
+        # One table row serves all of ``rest``, so looking it up is a plain copy.
+        total = np.zeros((len(codes), len(rest)), np.float32)
         for k, (p, book) in enumerate(zip(self.parts, self.books)):
-            total += vectors.squared_distances(rest[:, p], book).astype(np.float32)[:, codes[:, k]]
-        return np.sqrt(total)
+            total += vectors.squared_distances(book, rest[:, p]).astype(np.float32).take(codes[:, k], axis=0)
+        return np.sqrt(total, out=total)
 
 
 def _unit(column: pd.Series) -> np.ndarray:
@@ -79,11 +80,14 @@ def link_vectors(df: DataFrame, key: str = "vec_id", column: str = "embedding",
         for batch in batches:
             if len(batch):
                 own, reach = vectors.reachable(_unit(batch["v"]), quantiser.centres, radius)
+                # Either vector of a pair can reach the other, so the one in the earlier cell asks.
+                reach &= np.arange(len(quantiser.centres)) >= own[:, None]
                 yield batch.assign(cell=own, reach=[np.flatnonzero(r) for r in reach])
 
     placed = staged(
         distinct.mapInPandas(place, "node string, v array<float>, n long, cell int, reach array<int>"), "placed")
-    index, queries = vectors.meeting_groups(placed, placed)
+    index, queries = vectors.meeting_groups(
+        placed, placed.withColumn("home", F.col("cell")).withColumnRenamed("n", "copies"))
 
     def compare(key: tuple, index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"node": [], "root": [], "n": []}).astype({"node": str, "root": str, "n": "int64"})
@@ -93,19 +97,20 @@ def link_vectors(df: DataFrame, key: str = "vec_id", column: str = "embedding",
         codes, error = quantiser.encode(x - centre)
         names, ids = np.unique(np.r_[index["node"].to_numpy(str), asked["node"].to_numpy(str)], return_inverse=True)
         own, ids = ids[:len(x)], ids[len(x):]
-        groups, counts, times = Groups(len(names)), np.zeros(len(q), np.int64), index["n"].to_numpy()
+        groups, mine = Groups(len(names)), np.zeros(len(names), np.int64)
+        rows, copies = index["n"].to_numpy(), asked["copies"].to_numpy()
+        elsewhere = copies * (asked["home"].to_numpy() != key[0])
         for a in range(0, len(q), QUERIES_TOGETHER):
-            part = q[a:a + QUERIES_TOGETHER]
-            near = quantiser.distances(part - centre, codes) <= radius + 1e-3 + error
-            columns = np.flatnonzero(near.any(0))
-            linked = near[:, columns] & (part @ x[columns].T >= least_cosine)
-            linked &= own[columns] != ids[a:a + QUERIES_TOGETHER, None]
-            counts[a:a + len(part)] = linked @ times[columns]
-            for k in np.flatnonzero(linked.any(1)):
-                groups.join(np.r_[ids[a + k], own[columns[linked[k]]]])
+            part = slice(a, a + QUERIES_TOGETHER)
+            near = quantiser.distances(q[part] - centre, codes) <= (radius + 1e-3 + error)[:, None]
+            some = np.flatnonzero(near.any(1))
+            linked = near[some] & (x[some] @ q[part].T >= least_cosine) & (own[some, None] != ids[part])
+            np.add.at(mine, ids[part], rows[some] @ linked)
+            # Rows of this cell ask for themselves; others are only asked here.
+            np.add.at(mine, own[some], linked @ elsewhere[part])
+            for k in np.flatnonzero(linked.any(0)):
+                groups.join(np.r_[ids[a + k], own[some[linked[:, k]]]])
         root = groups.roots()
-        mine = np.zeros(len(names), np.int64)
-        np.add.at(mine, ids, counts)
         some = np.flatnonzero((mine > 0) | (root != np.arange(len(names))))
         return pd.DataFrame({"node": names[some], "root": names[root[some]], "n": mine[some]})
 
