@@ -28,6 +28,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Bytes of html in one ZIP file, about; and records that one task reads.
 ARCHIVE_BYTES, RECORDS_TOGETHER = 256 << 20, 2_000
 READ_BYTES = 4 << 20
+#: Tasks that archives are read by at most; beyond that each reads several runs.
+MOST_TASKS = 10_000
 ID = "<urn:page:%s>"
 
 
@@ -215,7 +217,7 @@ COLUMNS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_
 
 
 def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
-    """Records of the ZIP files in ``files`` (path).
+    """Records of the ZIP files in ``files`` (path, records), which :func:`write_archives` returns.
 
     Returns page_id, payload_bytes, payload_digest, record_type, refers_to and,
     if wanted, payload (null for a revisit).
@@ -240,9 +242,13 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                         yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
                         k, offset = last, offset + size
 
-    places = files.select("path").repartition("path").mapInPandas(_locate, "path string, offset long, lengths array<long>")
+    # Spark would put so few rows into one task; their number is known, so each gets its own.
+    size = files.agg(F.count(F.lit(1)), F.sum("records")).first()
+    tasks = [min(MOST_TASKS, max(1, n)) for n in (size[0], size[0] + (size[1] or 0) // RECORDS_TOGETHER)]
+    places = files.select("path").repartition(tasks[0], "path").mapInPandas(
+        _locate, "path string, offset long, lengths array<long>")
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return places.repartition("path", "offset").mapInPandas(read, schema + ", payload binary" * payloads)
+    return places.repartition(tasks[1], "path", "offset").mapInPandas(read, schema + ", payload binary" * payloads)
 
 
 def archive_query(spark: SparkSession, source_dir: str) -> DataFrame:
