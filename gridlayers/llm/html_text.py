@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -23,14 +25,14 @@ from gridlayers.operators.joins import join_dimension
 
 #: Hosts whose winning paths are sent to every task (about 100 bytes each).
 MAX_BROADCAST_HOSTS = 500_000
-#: Containers nested deeper than this share the path of the one above.
-MAX_PATH_DEPTH = 64
+#: A longer path is told by its hash, so that deep pages need no more than their length.
+LONGEST_PATH = 1_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)>""",
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)>""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -52,16 +54,33 @@ SKIPPED_WORDS = set(
     "sponsored subscribe toolbar".split()
 )
 
+#: What names of such parts are put together with; "social-security" is none of them.
+STRUCTURE_WORDS = set(
+    "area bar block body bottom box button buttons center col column container content desktop entry fixed form global "
+    "group heading inner item items label left link links list main mobile outer overlay page panel post posts primary "
+    "right row secondary section site slot small sticky text title top unit widget wrap wrapper zone".split()
+)
+
+
+@lru_cache(10_000)
+def names_no_article(name: str) -> bool:
+    """Whether a class or id names a menu, an advert or the like."""
+    words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+    return not words.isdisjoint(SKIPPED_WORDS) and words <= SKIPPED_WORDS | STRUCTURE_WORDS
+
 
 class Page:
     """Elements and text pieces of one page, read leniently.
 
     ``pieces`` holds (element, text) in page order, and None where a block
-    begins or ends.  Text inside menus, adverts and the like is left out.
+    begins or ends.  Text inside menus, adverts and the like is left out.  Reading takes
+    time in proportion to the page's length, however its tags are nested or broken.
     """
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.paths, self.depths = ["#page"], [0], [""], [0]
+        self.tags, self.parents, self.paths = ["#page"], [0], [""]
+        # The container that each element lies in (or is), and whether a link is between them.
+        self.homes, self.linked = [0], [False]
         self.pieces: list[tuple[int, str] | None] = []
         skipped, stack, opened, at = [False], [0], Counter(), 0
 
@@ -72,7 +91,8 @@ class Page:
                 if gone == tag:
                     return
 
-        for m in TOKEN.finditer(html):
+        # The mark added at the end closes a tag that was cut off there.
+        for m in TOKEN.finditer(html + ">"):
             if m.start() > at and not skipped[stack[-1]]:
                 self.pieces.append((stack[-1], html[at:m.start()]))
             at = m.end()
@@ -91,20 +111,23 @@ class Page:
                 continue
             label, skip = self._label(tag, m[4])
             up = stack[-1]
-            if tag in CONTAINERS and self.depths[up] < MAX_PATH_DEPTH:
-                self.paths.append(f"{self.paths[up]}/{label}")
-                self.depths.append(self.depths[up] + 1)
-            else:
-                self.paths.append(self.paths[up])
-                self.depths.append(self.depths[up])
+            holds = tag in CONTAINERS
+            self.paths.append(self._below(self.paths[up], label) if holds else self.paths[up])
+            self.homes.append(len(self.tags) if holds else self.homes[up])
+            self.linked.append(not holds and (tag == "a" or self.linked[up]))
             stack.append(len(self.tags))
             self.tags.append(tag)
             self.parents.append(up)
             skipped.append(skip or skipped[up])
             opened[tag] += 1
-        if at < len(html) and not skipped[stack[-1]] and "<" not in html[at:at + 1]:
+        if at < len(html) and not skipped[stack[-1]]:
             self.pieces.append((stack[-1], html[at:]))
 
+    @staticmethod
+    def _below(path: str, label: str) -> str:
+        path = f"{path}/{label}"
+        return path if len(path) <= LONGEST_PATH else "#" + blake2b(path.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
     @staticmethod
     def _label(tag: str, attributes: str) -> tuple[str, bool]:
         """The generalised name of an element, and whether it is no article text."""
@@ -114,11 +137,11 @@ class Page:
                 name, value = name.lower(), "".join(values).lower()
                 words = value.split()
                 if name == "class":
-                    classes = sorted({re.sub(r"\d+", "#", w) for w in words})[:4]
+                    classes = sorted({re.sub(r"\d+", "#", w) for w in words})
                 skip |= name == "hidden" or name == "aria-hidden" and value == "true"
                 skip |= name == "role" and not SKIPPED_ROLES.isdisjoint(words)
                 if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-                    skip |= any(not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", w)) for w in words)
+                    skip |= any(map(names_no_article, words))
         return ".".join([tag, *classes]), skip
 
     def best_container(self) -> tuple[str, float] | None:
@@ -128,16 +151,11 @@ class Page:
             if piece is None:
                 continue
             node, text = piece
-            size, linked = len(text.strip()), False
-            while node and self.tags[node] not in CONTAINERS:
-                linked |= self.tags[node] == "a"
-                node = self.parents[node]
-            if not size or linked:
+            size, home = len(text.strip()), self.homes[node]
+            if not size or self.linked[node]:
                 continue
-            score[node] += size
-            up = self.parents[node]
-            while up and self.tags[up] not in CONTAINERS:
-                up = self.parents[up]
+            score[home] += size
+            up = self.homes[self.parents[home]]
             if up:
                 score[up] += size / 2
         for node in score:

@@ -6,11 +6,13 @@ import base64
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -153,6 +155,25 @@ def test_links_of_unevenly_spread_vectors(spark, uneven):
     assert [r["n_links"] for r in got] == want.tolist()
 
 
+def test_links_equal_brute_force_across_cells(spark):
+    """Chains of near vectors that cross cells, some of them copied."""
+    share_package(spark)
+    rng = np.random.default_rng(3)
+    x = np.cumsum(np.r_[rng.standard_normal((1, 12)), 0.12 * rng.standard_normal((699, 12))], 0)
+    x = np.r_[x, x[::7], x[:5], x[:5]].astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    least = np.arange(len(x))
+    while True:
+        lower = np.where(linked, least, len(x)).min(1)
+        if (lower == least).all():
+            break
+        least = lower
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x)}), "vec_id long, embedding array<float>")
+    got = near_vectors.link_vectors(df).orderBy("vec_id").collect()
+    assert [tuple(r) for r in got] == [(i, n - 1, c, i == c) for i, (n, c) in enumerate(zip(linked.sum(1).tolist(), least.tolist()))]
+
+
 def test_nearest_of_unevenly_spread_vectors(spark, uneven):
     share_package(spark)
     x = uneven[0].astype(float)
@@ -177,6 +198,34 @@ def test_archives_give_back_all_payloads(spark):
     assert (got[1]["record_type"], got[1]["refers_to"], got[2]["record_type"]) == ("revisit", 2, "response")
 
 
+def test_several_tasks_read_one_archive(spark):
+    share_package(spark)
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'http://a/' AS url", "concat('page ', id) AS html").coalesce(1)
+    records = warc.read_archives(warc.write_archives(pages, new_folder(spark, "test")), payloads=False)
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 20_000 and len(tasks) > 3
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>one</p><div class='social-security'>two</div><div class='social-links'>no</div></article>", "one two"),
+    ("<p>I love you</p><3 for ever", "I love you <3 for ever"),
+    ("<p>cut off <a href='http://a", "cut off"),
+    ("<main class='a b c d e1'><p>long enough</p></main><main class='a b c d f'>other</main>", "long enough"),
+    ("<div>" * 100 + "<p>the deepest text</p></div></div><div>short</div>", "the deepest text"),
+])
+def test_article_text_stays(html, text):
+    page = html_text.Page(html)
+    assert page.text(None) == text
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a ">" ', "<b>x", "<script ", "<!", "<div>x", '<a "'])
+def test_long_broken_pages_take_little_time(broken):
+    """Half a megabyte each; time that grows with the square would be hours."""
+    start = time.process_time()
+    html_text.Page(broken * (500_000 // len(broken))).text(None)
+    assert time.process_time() - start < 10
+
+
 def test_hosts_agree_on_the_article(spark):
     share_package(spark)
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='side7'><p>{side}</p></div>"
