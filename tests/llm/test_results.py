@@ -253,3 +253,45 @@ def test_models_on_held_out_labels(spark, data_dir):
     good = quality.score_quality(docs, labels).join(labels, "doc_id").collect()
     assert sum(r["keep"] for r in good if r["quality"] == 1) > 0.97 * sum(r["quality"] == 1 for r in good)
     assert sum(not r["keep"] for r in good if r["quality"] == 0) > 0.8 * sum(r["quality"] == 0 for r in good)
+
+
+def test_quality_follows_long_ngrams_of_all_letters(spark):
+    share_package(spark)
+    # Made up for the test.  Both scripts lie outside ASCII, and the last two texts have
+    # only known letters, pairs and triples, in another order.
+    good = ["раз два три раз два три"] * 9 + ["一二三四五六七八一二三四五六七八"] * 9
+    texts = good + ["раз дваз дваз дваз дваз", "二三四一二三四一二三四一二三四一"]
+    docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(len(good))], "doc_id long, quality int, toxic int")
+    found = {f: {r["doc_id"]: r["perplexity"] for r in quality.score_quality(docs, labels, frequent=f).collect()} for f in (0, 7, 1000)}
+    # Which n-grams are sent to every task changes nothing.
+    assert found[0] == pytest.approx(found[1000]) and found[7] == pytest.approx(found[1000])
+    assert min(found[0][18], found[0][19]) > 1.1 * max(found[0][i] for i in range(18))
+
+
+def test_ngram_probabilities_equal_a_plain_model(spark):
+    text = "\n\n\n\nabracadabra abrakadabra bar cab abba\n\n\n\nbarbara"
+    seen = Counter(text[i:i + 5] for i in range(len(text) - 4))
+    asked = [*seen, "zzzzz", "abraz", "zabra"]
+    rows = [(g, *[seen[g] if i == 0 else 0 for i in quality.SIDES]) for g in asked]
+    grams = spark.createDataFrame(rows, ", ".join(["gram string", *(f"n{i} long" for i in quality.SIDES)]))
+    levels, letters = {5: seen}, {g[-1] for g in asked}
+    for k in (4, 3, 2, 1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 1 / len(letters)
+        counts = levels[len(gram)]
+        few = [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
+        share = few[0] / (few[0] + 2 * few[1])
+        less = [0] + [min(k, max(0.1, k - (k + 1) * share * few[k] / max(1, few[k - 1]))) for k in (1, 2, 3)]
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        shorter = probability(gram[1:])
+        if not after:
+            return shorter
+        n = counts[gram]
+        return (n - less[min(n, 3)] + sum(less[min(m, 3)] for m in after) * shorter) / sum(after)
+
+    for row in quality.with_probabilities(grams).collect():
+        assert row["p0"] == pytest.approx(probability(row["gram"])) and row["p1"] == pytest.approx(1 / len(letters))
