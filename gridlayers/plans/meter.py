@@ -431,7 +431,8 @@ def refresh_mart_days(wh: Warehouse, changed: DataFrame) -> DataFrame:
     merged = recomputed.unionByName(kept.select(*recomputed.columns))
     staged = wh.write(merged, "staging", "cdm_energy_consumption_daily_refresh",
                       partition_by=[MART_PARTITION], cluster_by=[])
-    wh.write(staged, *DAILY_MART, partition_by=[MART_PARTITION], cluster_by=[], dynamic=True)
+    # The staged files hold few months each, so their rows can stay together.
+    wh.write(staged, *DAILY_MART, partition_by=[MART_PARTITION], dynamic=True)
     return wh.read(*DAILY_MART).drop(MART_PARTITION)
 
 

@@ -140,10 +140,9 @@ def load_delivery(wh: Warehouse, load: str, landed: Mapping[str, DataFrame], as_
     if not meter.dds_table(wh).has(number):
         # The ods tables get the delivery last, as these rows come from what they had before.
         new = {kind: meter.validated(kind, layers.stamp_raw(rows, as_of), as_of) for kind, rows in meters.items()}
-        enriched = wh.write(newly_enriched(wh, new), "staging", "delivery_enriched")
-        meter.dds_table(wh).put(enriched, number)
+        meter.dds_table(wh).put(newly_enriched(wh, new), number)
     meter.publish_raw_and_ods_frames(wh, meters, as_of, number)
-    meter.refresh_mart_days(wh, wh.read("staging", "delivery_enriched"))
+    meter.refresh_mart_days(wh, meter.dds_table(wh).newest())
     wh.write(marts.device_performance(wh.read(*meter.DDS_TABLE)), *DEVICE_MART)
     feeds.merge_river_batch(wh, landed["river"], as_of)
     feeds.merge_market_batch(wh, landed["market"], as_of)

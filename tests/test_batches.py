@@ -69,3 +69,11 @@ def test_folded_rows_and_a_fresh_start(spark, tmp_path):
     assert table.replace(_rows(spark, 50).select("batch", "id")).count() == 3
     assert table.put(_rows(spark, 1).select("batch", "id"), 1) and table.read().count() == 6
     assert table.replace(_rows(spark, 51).select("batch", "id")).count() == 3
+
+
+def test_newest_batch_is_read_alone(spark, tmp_path):
+    table = BatchTable(Warehouse(spark, str(tmp_path)), "raw", "t", slots=2)
+    for batch in range(5):
+        table.put(spark.createDataFrame([(batch,)], "n long"), batch)
+        assert [r["n"] for r in table.newest().collect()] == [batch]
+    assert table.read().count() == 5
