@@ -7,6 +7,8 @@ the shuffle carries only group keys and partial sums.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,11 +136,15 @@ def device_performance(enriched: DataFrame) -> DataFrame:
 
 
 def device_active_days_approx(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Device mart variant with HyperLogLog++ active days (bounded memory per
-    group instead of a distinct shuffle)."""
+    """Device mart variant with sketches of active days, whose relative error is ``rsd``.
+
+    A sketch grows with the days it holds, so the many devices with few readings
+    take little memory.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     return enriched.groupBy("device_id", "location_id").agg(
         F.count(F.lit(1)).alias("total_measurements"),
-        F.approx_count_distinct("day_start", rsd).alias("approx_active_days"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_micros("day_start"), size)).alias("approx_active_days"),
     )
 
 

@@ -156,3 +156,9 @@ def test_exact_percentile_without_exchange_reuse(spark):
         assert marts.exact_percentile(df, ["g"], "v", 0.95, "p").first()["p"] == pytest.approx(1999 * 0.95 / 2)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_active_days_of_a_year_are_counted_closely(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS device_id", "1 AS location_id", "timestamp'2024-01-01' + make_dt_interval(CAST(id AS int)) AS day_start")
+    found = marts.device_active_days_approx(rows.unionAll(rows)).collect()
+    assert [(r["total_measurements"], r["approx_active_days"]) for r in found] == [(200, 100)] * 3
