@@ -376,8 +376,12 @@ def dds_table(wh: Warehouse) -> BatchTable:
 
 
 def publish_dds(wh: Warehouse, ods: dict[str, DataFrame]) -> DataFrame:
-    """Write the enriched reading layer, partitioned by month of reading."""
-    return dds_table(wh).replace(layers.enrich_readings(ods["readings"], ods["devices"], ods["locations"]), cluster_by=[])
+    """Write the enriched reading layer, partitioned by month of reading.
+
+    Each task writes and sorts the rows it has: enriched rows are wide, and moving
+    them once more would cost more than the joins.
+    """
+    return dds_table(wh).replace(layers.enrich_readings(ods["readings"], ods["devices"], ods["locations"]))
 
 
 DAILY_MART = ("cdm", "cdm_energy_consumption_daily")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlayers.operators import layers
+from gridlayers.plans import meter
 from gridlayers.sources.tables import SCHEMAS
+from gridlayers.sources.warehouse import Warehouse
 
 AS_OF = "2024-10-01 00:00:00"
 NAN = float("nan")
@@ -144,3 +147,10 @@ def test_size_checks_in_one_job(spark):
 
     a, b = spark.range(5), spark.range(50)
     assert fits_broadcast_all([a, b, b.limit(0)], [5, 10, 0]) == [True, False, True]
+
+
+def test_enriched_rows_are_stored_where_they_are(spark, tmp_path, monkeypatch):
+    rows = spark.sql("SELECT 1L AS device_id, timestamp'2024-01-02' AS timestamp, date'2024-01-01' AS month_start")
+    monkeypatch.setattr(layers, "enrich_readings", lambda *_: rows)
+    monkeypatch.setattr(type(rows), "repartitionByRange", lambda *_: pytest.fail("moved"))
+    assert meter.publish_dds(Warehouse(spark, str(tmp_path)), dict.fromkeys(meter.ODS_TABLES)).count() == 1
