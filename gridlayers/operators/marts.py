@@ -185,6 +185,10 @@ def exact_percentile(rows: DataFrame, keys, col: str, q: float, name: str) -> Da
     return slices.select(*keys).distinct().join(ends.select(*keys, value.alias(name)), list(keys), "left")
 
 
+#: Readings of an hourly group up to which one task takes its percentile.
+CROWDED = 10_000
+
+
 def _power_columns(df: DataFrame) -> DataFrame:
     c = F.col
     va = c("voltage") * c("current_amp")
@@ -203,19 +207,20 @@ def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
 
     Normalised consumption is the mean of kWh over the device's maximum kWh.
     The device is part of the group key, so the maximum is constant within a
-    group and the mean of ratios is the group mean over that maximum; the
-    maximum itself is the greatest hourly maximum of the device.  Everything
-    is therefore computed from one aggregation of the readings, and the only
-    join is between aggregated tables (one row per hour group and one per
-    device), never a window over a device's rows.  The percentile is
-    ranked across tasks (:func:`exact_percentile`), as a hot device can fill one
-    hour with very many readings.
+    group and the mean of ratios is the group mean over that maximum, never a
+    window over a device's rows.  The percentile comes from the same aggregation
+    as the other measures.  Only in hours that a hot device fills with over
+    ``CROWDED`` readings is it ranked across tasks (:func:`exact_percentile`).
     """
     c = F.col
     rows = _power_columns(enriched).withColumns(
         {"date_key": F.to_date("timestamp"), "hour_key": F.hour("timestamp")})
     keys = ["date_key", "hour_key", "device_id", "location_id", "device_type", "region", "city", "country"]
+    rows = rows.withColumn("_group", F.xxhash64(*keys))
+    crowded = rows.groupBy("_group").count().where(c("count") > CROWDED).select("_group", F.lit(True).alias("_crowded"))
+    rows = rows.join(F.broadcast(crowded), "_group", "left")
     regular = rows.groupBy(*keys).agg(
+        F.percentile(F.when(c("_crowded").isNull(), c("energy_kwh")), 0.95).alias("_p95"),
         F.count(F.lit(1)).alias("measurement_count"),
         F.avg("energy_kwh").alias("avg_consumption"),
         F.sum("energy_kwh").alias("total_consumption"),
@@ -231,9 +236,9 @@ def hourly_consumption_fact(enriched: DataFrame, as_of) -> DataFrame:
         F.min("timestamp").alias("first_measurement_time"),
         F.max("timestamp").alias("last_measurement_time"),
     )
-    agg = regular.join(
-        exact_percentile(rows, keys, "energy_kwh", 0.95, "consumption_95th_percentile"), keys, "left")
-    device_max = agg.groupBy("device_id").agg(F.max("max_consumption").alias("_device_max_kwh"))
+    ranked = exact_percentile(rows.where("_crowded"), keys, "energy_kwh", 0.95, "_ranked")
+    agg = regular.join(F.broadcast(ranked), keys, "left").withColumn("consumption_95th_percentile", F.coalesce("_p95", "_ranked"))
+    device_max = rows.groupBy("device_id").agg(F.max("energy_kwh").alias("_device_max_kwh"))
     agg = agg.join(device_max, "device_id")
     return agg.select(
         *keys,

@@ -162,3 +162,13 @@ def test_active_days_of_a_year_are_counted_closely(spark):
     rows = spark.range(300).selectExpr("id % 3 AS device_id", "1 AS location_id", "timestamp'2024-01-01' + make_dt_interval(CAST(id AS int)) AS day_start")
     found = marts.device_active_days_approx(rows.unionAll(rows)).collect()
     assert [(r["total_measurements"], r["approx_active_days"]) for r in found] == [(200, 100)] * 3
+
+
+def test_crowded_hours_have_the_same_percentile(spark, monkeypatch):
+    rows = [_row(d, 1, dt.datetime(2024, 8, 3, 12), float(k * k)) for d, n in ((1, 9), (2, 3)) for k in range(1, n + 1)]
+    found = []
+    for most in (5, 100):
+        monkeypatch.setattr(marts, "CROWDED", most)
+        out = marts.hourly_consumption_fact(_enriched(spark, rows), AS_OF).collect()
+        found.append({r["device_id"]: r["consumption_95th_percentile"] for r in out})
+    assert found[0] == pytest.approx(found[1]) and found[0][1] == pytest.approx(np.percentile([k * k for k in range(1, 10)], 95))
