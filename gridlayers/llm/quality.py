@@ -218,8 +218,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
-    """The rows of ``docs`` that the model keeps."""
-    return with_quality(docs, labels, quantile).where("_keep").select(*docs.columns)
+    """The rows of ``docs`` that the model keeps.
+
+    Only ids, languages and hashes of texts are stored on the way, so that the work
+    needs no room for copies of the corpus.
+    """
+    rows = docs.withColumn("_hash", F.xxhash64("text"))
+    kept = with_quality(rows, labels, quantile, ["doc_id", "lang", "_hash"]).where("_keep").select(
+        F.col("doc_id").alias("_id"), F.col("lang").alias("_of"), F.col("_hash").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_text"))
+    # There are about as many kept documents as documents, so they are never broadcast.
+    return rows.join(kept.hint("merge"), same, "left_semi").select(*docs.columns)
 
 
 def quality_query(spark: SparkSession, source_dir: str) -> DataFrame:

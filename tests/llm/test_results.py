@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridlayers.llm import bpe, html_text, mixing, near_documents, near_vectors, nearest, quality, repeats, toxicity, warc
 from gridlayers.llm.graph import components
-from gridlayers.llm.storage import new_folder, share_package
+from gridlayers.llm.storage import new_folder, share_package, staged
 
 
 @pytest.fixture(scope="module")
@@ -269,6 +269,22 @@ def test_quality_follows_long_ngrams_of_all_letters(spark):
     assert min(found[0][18], found[0][19]) > 1.1 * max(found[0][i] for i in range(18))
 
 
+def test_good_documents_are_found_without_storing_texts(spark, monkeypatch):
+    share_package(spark)
+    stored = []
+    monkeypatch.setattr(quality, "staged", lambda df, name: stored.append(df.columns) or staged(df, name))
+    # Made up for the test: noise, repeated rows, ids that other texts or no text have too.
+    good, noise = "one two three four five six seven", "#@ }{ ~~ ]| ^^ <> %% ]] $$ ** !!"
+    rows = [(i, "en", good, i) for i in range(40)] + [(50, "en", noise, 1), (50, "en", good, 2), (50, None, good, 3), (None, None, good, 4),
+                                                     (None, None, noise, 5), (60, "en", good, 6), (60, "en", good, 6), (70, "en", None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, other int")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    got = quality.good_documents(docs, labels)
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter(r for r in rows if r[2] == good)
+    assert stored and not any("text" in columns for columns in stored)
+
+
 def test_ngram_probabilities_equal_a_plain_model(spark):
     text = "\n\n\n\nabracadabra abrakadabra bar cab abba\n\n\n\nbarbara"
     seen = Counter(text[i:i + 5] for i in range(len(text) - 4))
