@@ -92,6 +92,20 @@ def test_repeats_equal_brute_force(spark, words, monkeypatch, together):
         assert list(map(tuple, got)) == want
 
 
+def test_repeats_query_returns_the_text_that_is_left(spark, tmp_path):
+    passage = "é" * 3 + "".join(random.Random(12).choices("abcdefgh", k=500))
+    # "é" and "è" begin with the same byte, so only their last bytes stay.
+    docs = [(1, f"left {passage} right"), (2, f"{passage}é"), (3, f"{passage}è"), (4, "all of it"), (5, None), (6, passage)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    got = repeats.repeats_query(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == ["left  right", "\ufffd", "\ufffd", "all of it", "", ""]
+    size = len(passage.encode())
+    left = repeats.without_repeated_strings(df).orderBy("doc_id").collect()
+    assert [[tuple(span) for span in r["removed"]] for r in left] == [[(5, 5 + size)], [(0, size + 1)], [(0, size + 1)], [], [], [(0, size)]]
+    assert [hashlib.sha256(r["kept"]).hexdigest() for r in left] == [r["kept_sha256"] for r in got]
+
+
 def test_pipeline_removes_passages_of_over_50_words(spark):
     rng = random.Random(3)
     text = lambda n: [str(rng.randrange(1000, 10_000)) for _ in range(n)]
